@@ -116,8 +116,8 @@ def code_to_geohash(code: Column, bits: int) -> Column:
     chars = []
     for k in range(bits // 5):
         idx = F.shiftright(code, bits - 5 * (k + 1)).bitwiseAND(F.lit(31)).cast("int")
-        chars.append(alphabet[idx])
-    return F.concat(*chars)
+        chars.append(F.get(alphabet, idx))
+    return F.when(code.isNotNull(), F.concat(*chars))
 
 
 def cell_geohash(ix: Column | str, iy: Column | str, bits: int) -> Column:
