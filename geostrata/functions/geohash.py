@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 # The geohash base-32 alphabet (digits and lower-case letters without a, i, l, o).
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
+# The digits ``conv`` uses for base 32.
+_BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 _LON_MIN, _LON_SPAN = -180.0, 360.0
 _LAT_MIN, _LAT_SPAN = -90.0, 180.0
@@ -111,13 +113,14 @@ def cell_code(ix: Column | str, iy: Column | str, bits: int) -> Column:
 
 
 def code_to_geohash(code: Column, bits: int) -> Column:
-    """Base-32 geohash string of an interleaved cell code."""
-    alphabet = F.array(*[F.lit(ch) for ch in GEOHASH_ALPHABET])
-    chars = []
-    for k in range(bits // 5):
-        idx = F.shiftright(code, bits - 5 * (k + 1)).bitwiseAND(F.lit(31)).cast("int")
-        chars.append(F.get(alphabet, idx))
-    return F.when(code.isNotNull(), F.concat(*chars))
+    """Base-32 geohash string of an interleaved cell code.
+
+    ``conv`` writes the code in base 32 with the digits ``0-9A-V``; padding to
+    ``bits / 5`` characters and translating those digits to the geohash
+    alphabet gives the string, in three small native expressions.
+    """
+    digits = F.lpad(F.conv(code.cast("string"), 10, 32), bits // 5, "0")
+    return F.when(code.isNotNull(), F.translate(digits, _BASE32_DIGITS, GEOHASH_ALPHABET))
 
 
 def cell_geohash(ix: Column | str, iy: Column | str, bits: int) -> Column:
@@ -142,22 +145,44 @@ def geohash(lon: Column | str, lat: Column | str, bits: int = 30) -> Column:
     return F.when(ok, text)
 
 
+# Shift and mask of each step that spreads a value below 2**32 so bit b moves to
+# bit 2b (binary magic numbers for Morton interleaving).
+_SPREAD_STEPS = [
+    (16, 0x0000FFFF0000FFFF),
+    (8, 0x00FF00FF00FF00FF),
+    (4, 0x0F0F0F0F0F0F0F0F),
+    (2, 0x3333333333333333),
+    (1, 0x5555555555555555),
+]
+
+
+def _spread_step(v: Column, shift: int, mask: int) -> Column:
+    return v.bitwiseOR(F.shiftleft(v, shift)).bitwiseAND(F.lit(mask))
+
+
 def with_geohash(df: DataFrame, lon: str = "lon", lat: str = "lat", bits: int = 30,
                  out: str = "geohash") -> DataFrame:
     """Append the geohash of ``(lon, lat)`` as column ``out``.
 
-    The same value as :func:`geohash`, computed in steps (cell indexes, then the
-    interleaved code, then the string) so each intermediate is evaluated once per
-    row. Works on batch and streaming DataFrames.
+    The same value as :func:`geohash`, computed in steps: the cell indexes, five
+    shift-and-mask steps that spread both indexes (each step its own projection,
+    since it reads its input twice), the interleaved code, then the string. Every
+    step is a small native expression, so the generated code of a scan, the
+    geohash and a join probe stays within one compiled method. Works on batch
+    and streaming DataFrames.
     """
     check_bits(bits)
+    nx, ny = axis_bits(bits)
     x, y = F.col(lon), F.col(lat)
     ok = x.between(-180.0, 180.0) & y.between(-90.0, 90.0)
-    tmp = [f"__{out}_ix", f"__{out}_iy", f"__{out}_code"]
-    staged = (
-        df.withColumn(tmp[0], F.when(ok, cell_x(x, bits)))
-        .withColumn(tmp[1], F.when(ok, cell_y(y, bits)))
-        .withColumn(tmp[2], cell_code(tmp[0], tmp[1], bits))
-        .withColumn(out, code_to_geohash(F.col(tmp[2]), bits))
-    )
-    return staged.drop(*tmp)
+    sx, sy, code = f"__{out}_sx", f"__{out}_sy", f"__{out}_code"
+    staged = df.withColumns({sx: F.when(ok, cell_x(x, bits)), sy: F.when(ok, cell_y(y, bits))})
+    for shift, mask in _SPREAD_STEPS:
+        staged = staged.withColumns({sx: _spread_step(F.col(sx), shift, mask),
+                                     sy: _spread_step(F.col(sy), shift, mask)})
+    if nx == ny:
+        interleaved = F.shiftleft(F.col(sx), 1).bitwiseOR(F.col(sy))
+    else:
+        interleaved = F.col(sx).bitwiseOR(F.shiftleft(F.col(sy), 1))
+    staged = staged.withColumn(code, interleaved).withColumn(out, code_to_geohash(F.col(code), bits))
+    return staged.drop(sx, sy, code)

@@ -46,17 +46,18 @@ def cover_cells(shapes: DataFrame, bits: int = 30) -> DataFrame:
     check_bits(bits)
     w, h = cell_width(bits)
     bb = edges_bbox(F.col("edges"))
-    feats = shapes.select(
-        "feature_id",
-        "neighborhood",
-        "edges",
-        cell_x(bb["xmin"], bits).alias("ix_lo"),
-        cell_x(bb["xmax"], bits).alias("ix_hi"),
-        cell_y(bb["ymin"], bits).alias("iy_lo"),
-        cell_y(bb["ymax"], bits).alias("iy_hi"),
-        bb["xmin"].alias("bx"),
-        bb["ymin"].alias("by"),
-    ).select(
+    boxed = shapes.select(
+        "feature_id", "neighborhood", "edges",
+        bb["xmin"].alias("bx"), bb["xmax"].alias("bx2"), bb["ymin"].alias("by"), bb["ymax"].alias("by2"),
+    )
+    indexed = boxed.select(
+        "feature_id", "neighborhood", "edges", "bx", "by",
+        cell_x(F.col("bx"), bits).alias("ix_lo"),
+        cell_x(F.col("bx2"), bits).alias("ix_hi"),
+        cell_y(F.col("by"), bits).alias("iy_lo"),
+        cell_y(F.col("by2"), bits).alias("iy_hi"),
+    )
+    feats = indexed.select(
         "feature_id",
         "neighborhood",
         "edges",

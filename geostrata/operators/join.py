@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geostrata.functions import geohash as gh
 from geostrata.functions.geometry import within
-from geostrata.operators.broadcast import broadcast_if_small
+from geostrata.operators.cell_join import join_on_cell
 
 
 def with_geohash(points: DataFrame, bits: int = 30, lon: str = "lon", lat: str = "lat") -> DataFrame:
@@ -29,7 +29,7 @@ def cell_candidates(points: DataFrame, cover: DataFrame) -> DataFrame:
     ``points`` needs ``geohash``; ``cover`` is a cover index
     (``geohash, feature_id, neighborhood, relation, edges``).
     """
-    return points.join(broadcast_if_small(cover), "geohash")
+    return join_on_cell(points, cover)
 
 
 def refine(candidates: DataFrame) -> DataFrame:
@@ -46,4 +46,4 @@ def spatial_join(points: DataFrame, cover: DataFrame) -> DataFrame:
 def covered_points(points: DataFrame, cover: DataFrame) -> DataFrame:
     """Point rows whose cell is covered by at least one feature (each row once)."""
     cells = cover.select("geohash").distinct()
-    return points.join(broadcast_if_small(cells), "geohash", "left_semi")
+    return join_on_cell(points, cells, "left_semi")

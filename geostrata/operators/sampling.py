@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geostrata.functions.coin import hash_coin
-from geostrata.operators.broadcast import broadcast_if_small
+from geostrata.operators.cell_join import join_on_cell
 
 
 def check_fraction(fraction: float) -> float:
@@ -31,7 +31,7 @@ def spatial_sample(points: DataFrame, cells: DataFrame, fraction: float = 0.2, s
     Adds column ``coin``. Works on batch and streaming ``points``.
     """
     check_fraction(fraction)
-    covered = points.join(broadcast_if_small(cells.select("geohash").distinct()), "geohash", "left_semi")
+    covered = join_on_cell(points, cells.select("geohash").distinct(), "left_semi")
     return covered.withColumn("coin", hash_coin(F.col(key), seed)).where(F.col("coin") < F.lit(fraction))
 
 
@@ -45,7 +45,7 @@ def sample_by_rates(points: DataFrame, rates: DataFrame, seed: int = 7, default_
     if not (0.0 <= float(default_rate) <= 1.0):
         raise ValueError("default rate must be in [0, 1]")
     how = "inner" if default_rate == 0.0 else "left"
-    joined = points.join(broadcast_if_small(rates.select("geohash", "rate")), "geohash", how)
+    joined = join_on_cell(points, rates.select("geohash", "rate"), how)
     rate = F.coalesce(F.col("rate"), F.lit(float(default_rate)))
     return (
         joined.withColumn("rate", rate)
@@ -63,5 +63,5 @@ def spatial_sample_rand(points: DataFrame, cells: DataFrame, fraction: float = 0
     keyed coin.
     """
     check_fraction(fraction)
-    covered = points.join(broadcast_if_small(cells.select("geohash").distinct()), "geohash", "left_semi")
+    covered = join_on_cell(points, cells.select("geohash").distinct(), "left_semi")
     return covered.withColumn("coin", F.rand(seed)).where(F.col("coin") < F.lit(fraction))

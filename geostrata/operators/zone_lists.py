@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geostrata.functions.geometry import within
-from geostrata.operators.broadcast import broadcast_if_small
+from geostrata.operators.cell_join import join_on_cell
 
 
 def cell_zone_lists(cover: DataFrame) -> DataFrame:
@@ -27,8 +27,7 @@ def with_zone_matches(points: DataFrame, cover: DataFrame) -> DataFrame:
     """Add ``candidates`` (features covering the point's cell, 0 if none),
     ``matches`` (array of the features holding the point, null when the cell is
     not covered) and ``n_matches``."""
-    lists = broadcast_if_small(cell_zone_lists(cover))
-    joined = points.join(lists, "geohash", "left")
+    joined = join_on_cell(points, cell_zone_lists(cover), "left")
     hit = F.filter(
         F.col("zones"),
         lambda z: (z["relation"] == "Within") | F.coalesce(within(F.col("lon"), F.col("lat"), z["edges"]), F.lit(False)),

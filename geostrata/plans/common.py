@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geostrata.functions.geohash import check_bits
-from geostrata.operators.cover import cover_cells, cover_index, zone_cover
+from geostrata.operators.cover import cover_index
 from geostrata.operators.join import with_geohash
+from geostrata.plans import stored
 from geostrata.session import scratch_dir
 from geostrata.sources.tables import read_table
 from geostrata.sources.trips import trip_points
@@ -27,12 +28,22 @@ def points(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFrame:
     return with_geohash(trip_points(trips(spark, data_dir)), bits=check_bits(bits))
 
 
-def cover(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFrame:
-    return zone_cover(shapes(spark, data_dir), bits)
+def index(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFrame:
+    """The cover index of the zone table at ``bits``, stored once per zone input.
 
+    Zones are a fixed dimension table: their cover is derived once, written,
+    and every join or sampling job reads the stored table (which also makes its
+    broadcast size check a cheap scan).
+    """
+    check_bits(bits)
+    nb = read_table(spark, data_dir, "neighborhoods")
+    key = stored.input_key("cover_index", bits, inputs=nb)
+    return stored.stored_table(spark, "cover", key, lambda: cover_index(zone_shapes(nb), bits))
 
-def index(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFrame:
-    return cover_index(shapes(spark, data_dir), bits)
+
+def cover(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFrame:
+    """Cover rows ``feature_id, neighborhood, geohash, relation`` (from the stored index)."""
+    return index(spark, data_dir, bits).select("feature_id", "neighborhood", "geohash", "relation")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

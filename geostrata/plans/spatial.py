@@ -98,7 +98,7 @@ def geohash_counts(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFr
 def zone_cover_stats(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFrame:
     """Per zone feature: cells wholly inside, boundary cells and polygon parts."""
     shapes = common.shapes(spark, data_dir)
-    per = cov.zone_cover(shapes, bits).groupBy("feature_id").agg(
+    per = common.cover(spark, data_dir, bits).groupBy("feature_id").agg(
         F.count(F.when(F.col("relation") == "Within", 1)).alias("within_cells"),
         F.count(F.when(F.col("relation") == "Intersects", 1)).alias("intersects_cells"),
     )
@@ -155,7 +155,7 @@ def stage_counts(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFram
     """Row counts after each step of the static join job, as one row."""
     raw = common.trips(spark, data_dir)
     shapes = common.shapes(spark, data_dir)
-    index = cov.cover_index(shapes, bits)
+    index = common.index(spark, data_dir, bits)
     pts = with_zone_matches(common.points(spark, data_dir, bits), index)
     per_row = pts.agg(
         F.count(F.lit(1)).alias("valid_rows"),
@@ -171,7 +171,7 @@ def stage_counts(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFram
     parts = [
         _one_row(raw.agg(F.count(F.lit(1))), "input_rows"),
         _one_row(shapes.agg(F.countDistinct("feature_id")), "zone_features"),
-        _one_row(cov.zone_cover(shapes, bits).agg(F.count(F.lit(1))), "cover_rows"),
+        _one_row(index.agg(F.count(F.lit(1))), "cover_rows"),
         _one_row(names, "matched_names"),
     ]
     stacked = parts[0]
@@ -188,10 +188,9 @@ def stage_counts(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFram
 
 def cover_size_by_precision(spark: SparkSession, data_dir: str, precisions: tuple[int, ...] = (20, 25, 30, 35)) -> DataFrame:
     """Cover rows, distinct cells and 'Within' rows for each precision."""
-    shapes = common.shapes(spark, data_dir)
     out = None
     for bits in precisions:
-        c = cov.zone_cover(shapes, bits).agg(
+        c = common.cover(spark, data_dir, bits).agg(
             F.lit(int(bits)).alias("bits"),
             F.count(F.lit(1)).alias("cover_rows"),
             F.countDistinct("geohash").alias("distinct_cells"),

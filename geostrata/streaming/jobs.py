@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 from geostrata.functions.coin import hash_coin
 from geostrata.functions.geohash import check_bits, with_geohash
 from geostrata.operators import stats as st
-from geostrata.operators.broadcast import broadcast_if_small
-from geostrata.operators.cover import cover_index
+from geostrata.operators.cell_join import join_on_cell
 from geostrata.operators.join import spatial_join
 from geostrata.operators.prefix import running_sums
 from geostrata.operators.sampling import check_fraction
-from geostrata.plans import common
+from geostrata.plans import common, stored
 from geostrata.sources.tables import read_table
 from geostrata.sources.trips import feed_points, in_range
-from geostrata.sources.zones import zone_shapes
 from geostrata.streaming.replay import Replay, feed_replay, id_slice_replay
 from geostrata.streaming.runner import progress_rows, run_available
 
@@ -40,36 +38,28 @@ def _feed(spark: SparkSession, data_dir: str) -> Replay:
     return feed_replay(spark, read_table(spark, data_dir, "trip_feed"))
 
 
-def _static_index(spark: SparkSession, data_dir: str, bits: int, out: str) -> DataFrame:
-    """The cover index written once for this run and read back for every batch.
-
-    The distinct covered cells are written beside it (``<out>/cells``), so each
-    micro-batch broadcasts a plain scan instead of re-running the cover or a
-    distinct aggregation.
-    """
-    idx = cover_index(zone_shapes(read_table(spark, data_dir, "neighborhoods")), bits)
-    written = common.write_table(idx, f"{out}/cover")
-    common.write_table(written.select("geohash").distinct().coalesce(1), f"{out}/cells")
-    return written
+def _static_index(spark: SparkSession, data_dir: str, bits: int) -> DataFrame:
+    """The stored cover index; every micro-batch broadcasts this small scan."""
+    return common.index(spark, data_dir, bits)
 
 
-def _cells(index: DataFrame) -> DataFrame:
-    """The written distinct cells of a written cover index."""
-    path = index.inputFiles()[0].rsplit("/cover/", 1)[0] + "/cells"
-    return index.sparkSession.read.parquet(path)
+def _static_cells(spark: SparkSession, data_dir: str, bits: int) -> DataFrame:
+    """The stored distinct covered cells (no per-batch distinct aggregation)."""
+    nb = read_table(spark, data_dir, "neighborhoods")
+    key = stored.input_key("covered_cells", bits, inputs=nb)
+    return stored.stored_table(spark, "cells", key,
+                               lambda: common.index(spark, data_dir, bits).select("geohash").distinct().coalesce(1))
 
 
-def kept_rows(stream: DataFrame, index: DataFrame, fraction: float, seed: int, bits: int,
+def kept_rows(stream: DataFrame, cells: DataFrame, fraction: float, seed: int, bits: int,
               *extra: str) -> DataFrame:
     """Valid rows in a covered cell whose keyed coin is below ``fraction``.
 
-    ``index`` is a cover index written by this module (its distinct cells are
-    stored beside it).
+    ``cells`` lists the covered cells once each.
     """
     f = check_fraction(fraction)
     pts = with_geohash(feed_points(stream, *extra), bits=check_bits(bits))
-    cells = broadcast_if_small(_cells(index))
-    covered = pts.join(cells, "geohash", "left_semi")
+    covered = join_on_cell(pts, cells, "left_semi")
     return covered.where(hash_coin(F.col("id"), seed) < F.lit(f))
 
 
@@ -156,10 +146,9 @@ def run_strata(spark: SparkSession, data_dir: str, replay: Replay | None = None,
     """Run (or resume) the sampled per-cell statistics stream in complete mode."""
     replay = replay or _feed(spark, data_dir)
     out = resume_from.out if resume_from else common.job_dir(spark, "strata_stream")
-    index = (spark.read.parquet(f"{out}/cover") if resume_from
-             else _static_index(spark, data_dir, bits, out))
+    cells = _static_cells(spark, data_dir, bits)
     stream = replay.read_stream(spark, upto)
-    agg = _cell_aggregate(kept_rows(stream, index, fraction, seed, bits))
+    agg = _cell_aggregate(kept_rows(stream, cells, fraction, seed, bits))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_versions(f"{out}/state"))
     records = run_available(writer, f"{out}/checkpoint", stop_when=stop_when)
     if resume_from:
@@ -350,9 +339,9 @@ def stream_spatial_sample(spark: SparkSession, data_dir: str, fraction: float =
                           bits: int = 30) -> DataFrame:
     """Sampled streamed trips (stream-static join with the cover, keyed coin)."""
     out = common.job_dir(spark, "stream_sample")
-    index = _static_index(spark, data_dir, bits, out)
+    cells = _static_cells(spark, data_dir, bits)
     replay = _feed(spark, data_dir)
-    kept = kept_rows(replay.read_stream(spark), index, fraction, seed, bits, "feed_file")
+    kept = kept_rows(replay.read_stream(spark), cells, fraction, seed, bits, "feed_file")
     return _file_sink(spark, kept.select("id", "feed_file", "geohash", "Trip_distance"), out)
 
 
@@ -438,7 +427,7 @@ def strata_table_upsert(spark: SparkSession, data_dir: str, fraction: float = 0.
     """
     replay = _feed(spark, data_dir)
     out = common.job_dir(spark, "strata_upsert")
-    index = _static_index(spark, data_dir, bits, out)
+    cells = _static_cells(spark, data_dir, bits)
     v = F.col("Trip_distance")
     cols = ["geohash", "rows", "n_h", "sum", "sum_sq", "mean", "m2"]
     empty = spark.createDataFrame([], "geohash string, rows bigint, n_h bigint, sum double, sum_sq double, "
@@ -475,10 +464,10 @@ def strata_table_upsert(spark: SparkSession, data_dir: str, fraction: float = 0.
         )
         merged.select(*cols).write.mode("overwrite").parquet(f"{out}/table/v={batch_id}")
 
-    kept = kept_rows(replay.read_stream(spark), index, fraction, seed, bits)
+    kept = kept_rows(replay.read_stream(spark), cells, fraction, seed, bits)
     if stop_after is not None:
         k = max(i for i, val in enumerate(replay.slices) if val <= stop_after)
-        kept_k = kept_rows(replay.read_stream(spark, k), index, fraction, seed, bits)
+        kept_k = kept_rows(replay.read_stream(spark, k), cells, fraction, seed, bits)
         run_available(kept_k.writeStream.foreachBatch(merge), f"{out}/checkpoint")
     records = run_available(kept.writeStream.foreachBatch(merge), f"{out}/checkpoint")
     last = records[-1]["batchId"] if records else None
@@ -507,7 +496,7 @@ def stream_zone_counts(spark: SparkSession, data_dir: str, bits: int = 30) -> Da
     """Live trip counts per neighborhood name from a stream-static spatial join."""
     replay = _feed(spark, data_dir)
     out = common.job_dir(spark, "stream_zone_counts")
-    index = _static_index(spark, data_dir, bits, out)
+    index = _static_index(spark, data_dir, bits)
     pts = with_geohash(feed_points(replay.read_stream(spark)), bits=check_bits(bits))
     agg = spatial_join(pts, index).groupBy("neighborhood").agg(F.count(F.lit(1)).alias("trips"))
     return _complete_by_name(spark, agg, out, "neighborhood string, trips bigint")
@@ -519,8 +508,8 @@ def stream_sampled_zone_estimate(spark: SparkSession, data_dir: str, fraction: f
     f = check_fraction(fraction)
     replay = _feed(spark, data_dir)
     out = common.job_dir(spark, "stream_zone_estimate")
-    index = _static_index(spark, data_dir, bits, out)
-    kept = kept_rows(replay.read_stream(spark), index, f, seed, bits)
+    index = _static_index(spark, data_dir, bits)
+    kept = kept_rows(replay.read_stream(spark), _static_cells(spark, data_dir, bits), f, seed, bits)
     v = F.col("Trip_distance")
     agg = spatial_join(kept, index).groupBy("neighborhood").agg(
         F.count(F.lit(1)).alias("sampled"), F.count(v).alias("n"), F.avg(v).alias("est_mean"))
