@@ -53,3 +53,24 @@ def test_stream_scan_lands_every_feed_row(spark, tiny):
     cols = ["id", "feed_file", "arrived_at"]
     assert landed.count() == feed.count()
     assert landed.select(*cols).exceptAll(feed.select(*cols)).count() == 0
+
+
+def test_upserted_table_equals_batch_figures(spark, tiny):
+    feed = read_table(spark, tiny, "trip_feed")
+    kept = jobs.kept_rows(feed, jobs._static_cells(spark, tiny, 30), 0.2, 7, 30)
+    v = F.col("Trip_distance")
+    want = kept.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(v).alias("n_h"), F.sum(v).alias("sum"),
+        F.sum(v * v).alias("sum_sq"), F.avg(v).alias("mean"), F.var_samp(v).alias("var"))
+    got = jobs.strata_table_upsert(spark, tiny)
+    cols = [KEY, "rows", "n_h", "sum", "sum_sq", "mean", "var"]
+    assert got.count() == got.select(KEY).distinct().count()
+    a, b = _rows(got, cols), _rows(want, cols)
+    assert len(a) == len(b)
+    for ra, rb in zip(a, b):
+        assert ra[:3] == rb[:3]
+        for x, y in zip(ra[3:], rb[3:]):
+            if x is None or y is None:
+                assert x is None and y is None
+            else:
+                assert x == pytest.approx(y, rel=1e-7, abs=1e-7)
