@@ -74,3 +74,17 @@ def test_upserted_table_equals_batch_figures(spark, tiny):
                 assert x is None and y is None
             else:
                 assert x == pytest.approx(y, rel=1e-7, abs=1e-7)
+
+
+def test_trigger_log_covers_every_arrival_file_once(spark, tiny):
+    feed = read_table(spark, tiny, "trip_feed")
+    files = feed.select("feed_file").distinct().count()
+    log = jobs.stream_progress(spark, tiny)
+    assert log.count() == files
+    assert log.select("feed_file").distinct().count() == files
+    per_file = {r["feed_file"]: r["count"] for r in feed.groupBy("feed_file").count().collect()}
+    assert {r["feed_file"]: r["num_input_rows"] for r in log.collect()} == per_file
+    totals = jobs.stream_trigger_metrics(spark, tiny).first()
+    assert totals["triggers"] == files
+    assert totals["input_rows"] == feed.count()
+    assert totals["final_state_rows"] == jobs.stream_strata_stats(spark, tiny).count()
