@@ -15,12 +15,12 @@ import os
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
 from geostrata.llm.columns import with_columns
+from geostrata.llm.shared_files import stream
 
 #: The pattern that the published vocabulary is split by.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -68,8 +68,7 @@ class TreeCodec:
         if len(text) <= self.leaf:
             return np.array(self.bpe.encode_ordinary(text), np.uint32)
         # a stretch without any such place: matches are split here, as the library's own matcher can overflow
-        pieces = (self.bpe.encode_single_piece(m[0]) if hasattr(self.bpe, "encode_single_piece")
-                  else self.bpe._encode_single_piece(m[0]) for m in regex.finditer(SPLIT, text))
+        pieces = (self.bpe._encode_single_piece(m[0]) for m in regex.finditer(SPLIT, text))
         return np.fromiter((i for piece in pieces for i in piece), np.uint32)
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -81,13 +80,8 @@ class TreeCodec:
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: one token in base 64 and its rank a line."""
-    if "://" in path:
-        store, inside = pyarrow.fs.FileSystem.from_uri(path)
-        with store.open_input_stream(inside) as f:
-            lines = f.read().splitlines()
-    else:
-        with open(path, "rb") as f:
-            lines = f.read().splitlines()
+    with stream(path) as f:
+        lines = f.read().splitlines()
     return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x)}
 
 

@@ -7,10 +7,12 @@ digests by which results can be compared.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geostrata.llm import byte_bpe, decontamination, hilbert, secret_scan
+from geostrata.llm import byte_bpe, decontamination, hilbert, language, quality, secret_scan, token_files, warc
 from geostrata.llm.columns import tables
 from geostrata.session import scratch_dir
 
@@ -53,3 +55,37 @@ def hilbert_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = hilbert.hilbert_shards(slim, ["size", "lang", "source"], 24, ["text_crc32", "size", "doc_id"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives all pages, reads the archives back, and returns a row per record."""
+    listed = warc.write_archives(tables(spark, data_dir, "pages", "page_id", "url", "html"), scratch_dir(spark, "warc"))
+    return warc.read_archives(listed).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learnt from the labelled documents outside a held-out third."""
+    docs = tables(spark, data_dir, "documents", "doc_id", "text", "n_chars")
+    held = quality.held_out("doc_id", 3, 1)
+    machine = quality.train(docs, tables(spark, data_dir, "labels", "doc_id", "quality").where(~held), "doc_id", "quality",
+                            metadata=("n_chars",))
+    scored = quality.score_quality(docs, machine, metadata=("n_chars",), keep_text=False)
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learnt from the documents outside a held-out quarter."""
+    docs = tables(spark, data_dir, "documents", "doc_id", "text", "lang")
+    held = quality.held_out("doc_id", 4, 2)
+    trees = language.train(docs.where(~held))
+    return language.identify(docs.select("doc_id", "text"), trees, keep_text=False).select(
+        "doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token ids of all documents to compressed files and describes each document as read back from them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = token_files.tokenise(tables(spark, data_dir, "documents", "doc_id", "text"), path)
+    found = token_files.read_tokens(token_files.write_tokens(coded, scratch_dir(spark, "tokens")))
+    return found.select(F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.crc32("ids").alias("ids_crc32"))
