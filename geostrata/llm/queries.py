@@ -85,7 +85,7 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the token ids of all documents to compressed files and describes each document as read back from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = token_files.tokenise(tables(spark, data_dir, "documents", "doc_id", "text"), path)
-    found = token_files.read_tokens(token_files.write_tokens(coded, scratch_dir(spark, "tokens")))
+    docs = tables(spark, data_dir, "documents", "doc_id", "text")
+    found = token_files.read_tokens(token_files.write_tokens(docs, path, scratch_dir(spark, "tokens")))
     return found.select(F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.crc32("ids").alias("ids_crc32"))

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 
-SCALE = 20  # frequencies add up to 2^20
-LANES = 1024
+SCALE = 18  # frequencies add up to 2^18
+LANES = 4096
 _LOW = np.uint64(1 << 31)
 _32 = np.uint64(32)
 _SCALE = np.uint64(SCALE)
@@ -32,7 +32,10 @@ class Coder:
     def __init__(self, freq: np.ndarray):
         self.freq = freq.astype(np.uint64)
         self.below = (np.cumsum(freq) - freq).astype(np.uint64)
+        # by slot, a state's last SCALE bits: its symbol, that symbol's frequency, and the slot's place in its range
         self.symbol = np.repeat(np.arange(len(freq), dtype=np.uint32), freq)
+        self.slot_freq = np.repeat(self.freq, freq)
+        self.slot_place = np.arange(len(self.symbol), dtype=np.uint64) - np.repeat(self.below, freq)
 
     def encode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lanes' last states and the words."""
@@ -43,8 +46,8 @@ class Coder:
             full = x >= f << np.uint64(63 - SCALE)
             words.append(x[full].astype(np.uint32))
             x = np.where(full, x >> _32, x)
-            q, r = np.divmod(x, f)
-            state[:len(own)] = (q << _SCALE) + r + self.below[own]
+            q = x // f
+            state[:len(own)] = (q << _SCALE) + (x - q * f) + self.below[own]
         return state, np.concatenate(words[::-1]) if words else np.empty(0, np.uint32)
 
     def decode(self, state: np.ndarray, words: np.ndarray, n: int) -> np.ndarray:
@@ -52,10 +55,9 @@ class Coder:
         state, words = state.copy(), words.astype(np.uint64)
         for start in range(0, n, LANES):
             x = state[:min(LANES, n - start)]
-            slot = x & np.uint64((1 << SCALE) - 1)
-            own = self.symbol[slot]
-            out[start:start + LANES] = own
-            x = self.freq[own] * (x >> _SCALE) + slot - self.below[own]
+            slot = (x & np.uint64((1 << SCALE) - 1)).view(np.int64)
+            np.take(self.symbol, slot, out=out[start:start + LANES], mode="clip")
+            x = self.slot_freq.take(slot) * (x >> _SCALE) + self.slot_place.take(slot)
             low = np.flatnonzero(x < _LOW)
             x[low] = x[low] << _32 | words[at:at + len(low)]
             at += len(low)

@@ -10,7 +10,7 @@ any of them. Documents never span two blocks.
 
 from __future__ import annotations
 
-import os
+import re
 import struct
 import uuid
 import zlib
@@ -36,52 +36,78 @@ _HEAD = "<5I"
 _KNOWN_WORDS = 400_000
 
 
+def _byte_letters() -> str:
+    """The characters that stand for bytes 0 to 255 in byte-level vocabularies: printable ones for themselves."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
+
+
+_BYTE_LETTERS = _byte_letters()
+#: Letters, then punctuation: two pieces that the tokenizer never joins.
+_PLAIN = re.compile(r"([^\W\d_]*)([^\w\s']*)")
+
+
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never lets tokens cross white space.
+    """Ids of whole texts from a lower-case byte-level tokenizer whose tokens never cross white space.
 
-    Each distinct word is encoded by the tokenizer once and remembered while there is room.
+    Each distinct word is encoded once and remembered while there is room. Plain words go
+    straight to the tokenizer's model, all others through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: list[str], end: bytes) -> list[bytes]:
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        new = list(set().union(*split) - self.known.keys())
+    def _word(self, word: str) -> list[int]:
+        normal = word.lower() if word.isascii() else self.normalizer.normalize_str(word)
+        plain = _PLAIN.fullmatch(normal)
+        if not plain or plain[1] and not plain[1].isalpha():
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        return [t.id for part in plain.groups() if part
+                for t in self.model.tokenize(part if part.isascii() and part.isprintable() else
+                                             "".join(_BYTE_LETTERS[b] for b in part.encode()))]
+
+    def encode(self, text: str) -> bytes:
+        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        new = set(words) - self.known.keys()
         if len(self.known) + len(new) > _KNOWN_WORDS:
-            self.known = {"": b""}
-            new = list(set().union(*split) - {""})
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
+            self.known, new = {"": b""}, set(words) - {""}
+        for word in new:
+            self.known[word] = np.array(self._word(word), self.type).tobytes()
+        return b"".join(map(self.known.__getitem__, words))
 
 
-def tokenise(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", end: int = END) -> DataFrame:
-    """``key`` and ``ids`` (little-endian unsigned 32-bit integers) of every text, with ``end`` after each; null is empty."""
-    with stream(tokenizer_path) as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read().decode())
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """Kept by the worker from task to task, with the words that it knows."""
+    return WordTokenizer(definition)
+
+
+def _tokenise(docs: DataFrame, definition: str, key: str, text: str, end: int) -> DataFrame:
+    """``key`` and ``ids`` of every text, as 16 bits each where the vocabulary allows it, else 32."""
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def compute():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        words, last = WordTokenizer(definition.value), np.array([end], "<u4").tobytes()
-        return lambda texts, _: [pa.array(words.encode(pc.fill_null(texts, "").to_pylist(), last), pa.binary())]
+        words = _tokenizer(shared.value)
+        last = np.array([end], words.type).tobytes()
+        return lambda texts, _: [pa.array([words.encode(t) + last for t in pc.fill_null(texts, "").to_pylist()], pa.binary())]
 
     return with_columns(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "text",
                         "ids binary", compute, keep_text=False)
 
 
-def _frequencies(coded: DataFrame) -> np.ndarray:
+def _frequencies(coded: DataFrame, kind: str) -> np.ndarray:
     """Counts of all ids in the whole corpus; as many numbers as the vocabulary has tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                own = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
                 own[:len(total)] += total
                 total = own
         seen = np.flatnonzero(total)
@@ -94,25 +120,30 @@ def _frequencies(coded: DataFrame) -> np.ndarray:
     return counts
 
 
-def _block(coder: Coder, keys: list, ids: list[bytes]) -> bytes:
-    data = b"".join(ids)
-    state, words = coder.encode(np.frombuffer(data, "<u4"))
+def _block(coder: Coder, keys: list, ids: list[np.ndarray]) -> bytes:
+    data = np.concatenate(ids).astype("<u4")
+    state, words = coder.encode(data)
     there = np.array([k is not None for k in keys])
-    docs = zlib.compress(np.array([k or 0 for k in keys], "<i8").tobytes() + np.array([len(x) // 4 for x in ids], "<u4").tobytes()
+    docs = zlib.compress(np.array([k or 0 for k in keys], "<i8").tobytes() + np.array([len(x) for x in ids], "<u4").tobytes()
                          + there.tobytes(), 1)
-    head = struct.pack(_HEAD, len(docs), len(words), len(keys), len(data) // 4, zlib.crc32(data))
+    head = struct.pack(_HEAD, len(docs), len(words), len(keys), len(data), zlib.crc32(data))
     return head + docs + state.astype("<u8").tobytes() + words.astype("<u4").tobytes()
 
 
-def write_tokens(coded: DataFrame, folder: str) -> DataFrame:
-    """Writes ``coded`` (key, ids) below ``folder`` in ascending order of keys, a null key first.
+def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, key: str = "doc_id", text: str = "text",
+                 end: int = END) -> DataFrame:
+    """Writes the token ids of all texts below ``folder`` in ascending order of ``key``, a null key first.
 
-    Returns a row per block: ``part`` (files in order), ``path``, ``at`` (the block's place
-    in the file), ``start`` (ids before it in the file) and ``tokens``. Files that it does
-    not name are left by tasks that ran twice. Rows with one key stay together, each by itself.
+    Id ``end`` follows each text; a null text is empty. Returns a row per block: ``part``
+    (files in order), ``path``, ``at`` (the block's place in the file), ``start`` (ids before
+    it in the file) and ``tokens``. Files that it does not name are left by tasks that ran
+    twice. Rows with one key stay together, each by itself.
     """
-    coded = written(coded, "token-ids")
-    freq = scaled(_frequencies(coded))
+    with stream(tokenizer_path) as f:
+        definition = f.read().decode()
+    kind = WordTokenizer(definition).type
+    coded = written(_tokenise(docs, definition, key, text, end), "token-ids")
+    freq = scaled(_frequencies(coded, kind))
     shared = coded.sparkSession.sparkContext.broadcast(freq)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +165,8 @@ def write_tokens(coded: DataFrame, folder: str) -> DataFrame:
                 f.write(_MAGIC + struct.pack("<I", len(header)) + header)
             for key, one in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys.append(key)
-                ids.append(one.as_py())
-                size += len(ids[-1]) // 4
+                ids.append(np.frombuffer(one.as_buffer(), kind))
+                size += len(ids[-1])
                 if size >= BLOCK:
                     flush()
         if f:
