@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geostrata.llm import byte_bpe, decontamination, hilbert, language, quality, secret_scan, token_files, warc
+from geostrata.llm import byte_bpe, decontamination, hilbert, language, near_duplicates, quality, secret_scan, token_files, warc
 from geostrata.llm.columns import tables
 from geostrata.session import scratch_dir
 
@@ -82,6 +82,11 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held.alias("held_out"), "lang_pred", "score")
 
 
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: sets of four-word shingles that share 85 % of their union."""
+    return near_duplicates.near_duplicates(tables(spark, data_dir, "documents", "doc_id", "text"), words=4, percent=85)
+
+
 def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the token ids of all documents to compressed files and describes each document as read back from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
