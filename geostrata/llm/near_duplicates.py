@@ -137,9 +137,28 @@ def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield batch.filter(pa.array(np.concatenate([[True], same]) | np.concatenate([same, [True]])))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs of classes (``a``, ``b``) whose sets are similar enough."""
-    one, other = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
+def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs of classes (``a``, ``b``) whose sets are similar enough.
+
+    The sets are taken anew from one text of each class that occurs in a pair, so they
+    need not be kept for all documents.
+    """
+    pairs = written(pairs, "pairs")
+    sought = written(classes.select("id", "digest", "n", "least").join(
+        broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id", "semi"), "sought")
+    keys = broadcast_if_small(sought.select("least").distinct())
+
+    def compute():
+        def each(texts: pa.Array, _):
+            cut, h, digest = _sets(texts, words)
+            return [digest, np.diff(cut), _lists(h, cut[:-1], np.diff(cut))]
+        return each
+
+    sets = with_columns(docs.join(keys, docs["key"].eqNullSafe(F.col("least")), "semi"), "text",
+                        "digest binary, n long, shingles array<long>", compute, keep_text=False)
+    # a repeated key may bring a set twice, which only repeats a link
+    sets = written(sets.join(broadcast_if_small(sought.drop("least")), ["digest", "n"]).select("id", "shingles"), "sets")
+    one, other = (sets.toDF(x, f"s{x}") for x in "ab")
     common = F.size(F.array_intersect("sa", "sb")).cast("long")
     return written(pairs.join(one, "a").join(other, "b")
                    .where(common * (100 + percent) >= (F.size("sa") + F.size("sb")) * percent).select("a", "b"), "similar")
@@ -246,26 +265,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInArrow(_shared_tokens, "group long, n long, pos int, token long"), "shared-tokens")
 
-    sought = shared.select("group").union(classes.groupBy("group").count().where("count > 1").select("group")).distinct()
-    sought = written(classes.join(sought, "group", "semi").select("digest", "n", "id", "least"), "sought")
-    texts = plain.join(broadcast_if_small(sought.select("least").distinct()), plain["key"].eqNullSafe(F.col("least")), "semi")
-
-    def compute():
-        def each(texts: pa.Array, _):
-            cut, h, digest = _sets(texts, words)
-            return [digest, _lists(h, cut[:-1], np.diff(cut))]
-        return each
-
-    sets = written(with_columns(texts, "text", "digest binary, shingles array<long>", compute, keep_text=False)
-                   .withColumn("n", F.size("shingles").cast("long")).join(sought, ["digest", "n"])
-                   .groupBy("id").agg(F.first("shingles").alias("shingles")), "sets")
-
     alone = classes.withColumn("comp", F.col("id"))
-    links = _links(_candidates(shared, alone, percent, nearest=True), sets, percent)
+    links = _links(_candidates(shared, alone, percent, nearest=True), classes, plain, words, percent)
     found = components(links)
     members = written(alone.drop("comp").join(found, F.col("id") == F.col("node"), "left")
                       .select("id", "group", "n", F.coalesce("root", "id").alias("comp"), *masks), "members")
-    found = components(links.union(_links(_candidates(shared, members, percent), sets, percent)))
+    found = components(links.union(_links(_candidates(shared, members, percent), classes, plain, words, percent)))
 
     rooted = classes.join(found, classes["id"] == found["node"], "left").select(
         "digest", "n", "least", F.coalesce("root", "id").alias("root"))
