@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geostrata.llm import byte_bpe, decontamination, hilbert, language, near_duplicates, quality, secret_scan, token_files, warc
+from geostrata.llm import byte_bpe, decontamination, hilbert, language, near_duplicates, neighbours, quality, secret_scan, token_files, warc
 from geostrata.llm.columns import tables
 from geostrata.session import scratch_dir
 
@@ -87,6 +87,12 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(tables(spark, data_dir, "documents", "doc_id", "text"), words=4, percent=85)
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    vectors = tables(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
 def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the token ids of all documents to compressed files and describes each document as read back from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
