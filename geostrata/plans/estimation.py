@@ -21,6 +21,7 @@ from geostrata.operators.prefix import running_sums
 from geostrata.plans import common
 from geostrata.sources.rates import current_rates, rejected_rates
 from geostrata.sources.tables import read_table
+from geostrata.sources.trips import id_slice
 
 
 def sample_rows(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 7,
@@ -120,6 +121,8 @@ def sampling_accuracy_benchmark(spark: SparkSession, data_dir: str, fractions=(0
         F.sum("NhYbarh").alias("tau_sample"),
         F.sum("quantity").alias("var_total"),
     )
+    rates = spark.createDataFrame([(x,) for x in sorted(set(fr) | {1.0})], "fraction double")
+    per = rates.join(per, "fraction", "left").withColumn("n", F.coalesce("n", F.lit(0)))  # a rate without sampled rows too
     n_pop = F.col("n") / f
     per = per.select(
         "fraction", "n",
@@ -189,8 +192,7 @@ def running_mean_by_slice(spark: SparkSession, data_dir: str, rows_per_slice: in
                           fraction: float = 0.2, seed: int = 7, bits: int = 30) -> DataFrame:
     """Sampled mean after each id slice, as state-at-slice and as the running
     accumulation of per-slice states."""
-    r = int(rows_per_slice)
-    slice_of = F.floor(F.col("id") / F.lit(r)).cast("long")
+    slice_of = id_slice(rows_per_slice)
     slices = (
         common.trips(spark, data_dir).where(F.col("id").isNotNull())
         .groupBy(slice_of.alias("batch_no")).agg(F.count(F.lit(1)).alias("rows"))

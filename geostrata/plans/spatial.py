@@ -17,7 +17,7 @@ from geostrata.operators.join import covered_points, spatial_join as _spatial_jo
 from geostrata.operators.zone_lists import with_zone_matches
 from geostrata.plans import common
 from geostrata.sources.tables import read_table
-from geostrata.sources.trips import short_points, trip_status, valid_trips
+from geostrata.sources.trips import id_slice, short_points, trip_status, valid_trips
 from geostrata.sources.zones import zone_parts, zone_quarantine, zone_validation
 
 
@@ -35,7 +35,7 @@ def trip_point_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_range_slice(spark: SparkSession, data_dir: str, rows_per_slice: int = 3000) -> DataFrame:
     """Replay slices ``batch_no = floor(id / R)`` with their row and id counts."""
     t = common.trips(spark, data_dir).where(F.col("id").isNotNull())
-    return t.groupBy(F.floor(F.col("id") / F.lit(int(rows_per_slice))).cast("long").alias("batch_no")).agg(
+    return t.groupBy(id_slice(rows_per_slice).alias("batch_no")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("id").alias("distinct_ids"),
         F.min("id").alias("min_id"),

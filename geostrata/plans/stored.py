@@ -1,7 +1,8 @@
 """Derived tables stored once per input and reused.
 
 A derived table (for example the zone cover at a precision) is written under the
-scratch root in a folder keyed by its input files and parameters. A small marker
+scratch root in a folder keyed by its parameters and its input files (their paths,
+sizes and times of change, so a replaced file is a new input). A small marker
 written after the data names the finished folder, so an interrupted write is
 never read and a later job over the same input reads the stored table instead of
 deriving it again.
@@ -25,8 +26,11 @@ def input_key(*parts: object, inputs: DataFrame | None = None) -> str:
     for p in parts:
         h.update(repr(p).encode())
     if inputs is not None:
-        for f in sorted(inputs.inputFiles()):
-            h.update(f.encode())
+        files = inputs.inputFiles()
+        if files:
+            found = inputs.sparkSession.read.format("binaryFile").load(files)
+            for row in found.select("path", "length", "modificationTime").orderBy("path").toLocalIterator():
+                h.update(repr(tuple(row)).encode())
     return h.hexdigest()[:16]
 
 
@@ -39,7 +43,8 @@ def read_marker(spark: SparkSession, marker: str) -> dict | None:
 
 
 def write_marker(spark: SparkSession, marker: str, content: dict) -> None:
-    spark.createDataFrame([(json.dumps(content),)], "value string").coalesce(1).write.text(marker)
+    """Names finished data; of two jobs that did the same work at once, the first one's stays."""
+    spark.createDataFrame([(json.dumps(content),)], "value string").coalesce(1).write.mode("ignore").text(marker)
 
 
 def stored_table(spark: SparkSession, kind: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 
 from geostrata.sources.trips import TRIP_COLUMNS, TRIP_FIELDS
 
-# Comma followed by an even number of double quotes up to the end of the line,
-# i.e. a comma outside quotes.
-_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it; quoted parts may hold commas, and a quote that is
+# never closed runs to the end of the line.
+_FIELD = ',((?:[^",]|"[^"]*(?:"|$))*+)'
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _REQUIRED = [("id", "bad_id"), ("Pickup_longitude", "bad_longitude"),
              ("Pickup_latitude", "bad_latitude"), ("Trip_distance", "bad_distance")]
 
@@ -31,13 +32,13 @@ def clean_line(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line, enclosing quotes removed."""
-    return F.transform(F.split(line, _SPLIT, -1), lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
 
 
 def _typed(field: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return field
-    return field.try_cast(dtype)
+    return F.when(field.rlike(_NUMBER), field.try_cast(dtype))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

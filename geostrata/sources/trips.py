@@ -46,6 +46,12 @@ TRIP_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in TRIP_FIELDS])
 SHORT_COLUMNS = ["vendorId", "Pickup_longitude", "Pickup_latitude", "Trip_distance"]
 
 
+def id_slice(rows_per_slice: int) -> Column:
+    """``floor(id / R)`` in whole numbers, exact for ids of any size."""
+    r = int(rows_per_slice)
+    return F.expr(f"(id - pmod(id, {r}L)) div {r}L")
+
+
 def in_range(lon: Column, lat: Column) -> Column:
     return lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0)
 

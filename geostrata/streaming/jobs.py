@@ -134,7 +134,8 @@ def strata_run(spark: SparkSession, data_dir: str, replay: Replay | None = None,
                seed: int = 7, bits: int = 30) -> StrataRun:
     """The complete run of the per-cell stream over a replay, run once per session."""
     replay = replay or _feed(spark, data_dir)
-    key = (id(spark), replay.landing, float(fraction), int(seed), int(bits))
+    zones = stored.input_key(inputs=read_table(spark, data_dir, "neighborhoods"))
+    key = (spark.sparkContext.applicationId, zones, replay.landing, float(fraction), int(seed), int(bits))
     if key not in _FULL_RUNS:
         _FULL_RUNS[key] = run_strata(spark, data_dir, replay, fraction, seed, bits)
     return _FULL_RUNS[key]
@@ -388,8 +389,8 @@ def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = replay.read_stream(spark)
     status = F.coalesce(_bad_reason(), F.lit("valid"))
     every = stream.select("feed_file", status.alias("label"))
-    first = (stream.where(_bad_reason().isNull()).dropDuplicates(["id"])
-             .select("feed_file", F.lit("first").alias("label")))
+    first = (stream.withColumn("bad", _bad_reason()).dropDuplicates(["id"])  # a bad delivery counts as seen too
+             .where(F.col("bad").isNull()).select("feed_file", F.lit("first").alias("label")))
     counts = every.unionByName(first).groupBy("feed_file", "label").agg(F.count(F.lit(1)).alias("rows"))
     records = run_available(counts.writeStream.outputMode("complete").foreachBatch(_versions(f"{out}/counts")),
                             f"{out}/checkpoint")

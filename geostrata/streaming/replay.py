@@ -14,16 +14,16 @@ slice column and schema, and reused by later runs in the same scratch root.
 
 from __future__ import annotations
 
-import hashlib
-import json
+import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geostrata.plans.stored import input_key, read_marker, write_marker
 from geostrata.session import scratch_root
+from geostrata.sources.trips import id_slice
 
 FEED_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -37,7 +37,7 @@ FEED_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class Replay:
-    """A staged replay: landing folders ``slice_<ordinal>`` and their slice values."""
+    """A staged replay: landing folders ``slice=<value>`` and the slice values in order."""
 
     landing: str
     slice_col: str
@@ -47,9 +47,9 @@ class Replay:
     def path(self, upto: int | None = None) -> str:
         """Stream path over all slices, or over slice ordinals ``0 .. upto``."""
         if upto is None or upto >= len(self.slices) - 1:
-            return f"{self.landing}/slice_*"
-        names = ",".join(f"{i:08d}" for i in range(upto + 1))
-        return f"{self.landing}/slice_{{{names}}}"
+            return f"{self.landing}/slice=*"
+        names = ",".join(map(str, self.slices[:upto + 1]))
+        return f"{self.landing}/slice={{{names}}}"
 
     def read_stream(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The replay as a streaming DataFrame, one slice per trigger."""
@@ -64,45 +64,35 @@ class Replay:
         return spark.read.schema(self.schema).parquet(self.path())
 
 
-def _key(df: DataFrame, slice_col: str, name: str) -> str:
-    h = hashlib.sha1()
-    h.update(name.encode())
-    h.update(slice_col.encode())
-    h.update(df.schema.json().encode())
-    for f in sorted(df.inputFiles()):
-        h.update(f.encode())
-    return h.hexdigest()[:16]
-
-
-def _read_marker(spark: SparkSession, marker: str) -> dict | None:
-    try:
-        row = spark.read.text(marker).first()
-    except AnalysisException:
-        return None
-    return json.loads(row[0]) if row else None
+def _deliver_in_order(spark: SparkSession, landing: str, names: list[str]) -> None:
+    """Sets the files' times of change a minute apart, as a file source takes the oldest file first."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    store = hadoop.Path(landing).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for i, name in enumerate(names):
+        for found in store.globStatus(hadoop.Path(f"{landing}/{name}/part-*")):
+            store.setTimes(found.getPath(), 1_000_000_000_000 + 60_000 * i, -1)
+            if store.getFileStatus(found.getPath()).getModificationTime() != 1_000_000_000_000 + 60_000 * i:
+                raise RuntimeError(f"{landing} keeps no given file times, so slices would arrive in any order")
 
 
 def prepare_replay(spark: SparkSession, df: DataFrame, slice_col: str, name: str) -> Replay:
     """Stage ``df`` as one file per value of ``slice_col`` (ascending), or reuse
-    an earlier staging of the same input."""
+    an earlier staging of the same input. All slices are written by one job; a table
+    without rows becomes one empty file."""
     base = f"{scratch_root(spark)}/geostrata/replay"
-    key = _key(df, slice_col, name)
+    key = input_key(name, slice_col, df.schema.json(), inputs=df)
     marker = f"{base}/{key}.done"
-    found = _read_marker(spark, marker)
+    found = read_marker(spark, marker)
     if found is None:
-        import uuid
-
-        folder = f"{base}/{key}-{uuid.uuid4().hex[:8]}"
-        staged = f"{folder}/staged"
-        df.write.partitionBy(slice_col).parquet(staged)
-        stage = spark.read.parquet(staged)
-        values = [r[0] for r in stage.select(slice_col).distinct().orderBy(slice_col).collect()]
-        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields]
-        for i, v in enumerate(values):
-            one = stage.where(F.col(slice_col) == F.lit(v)).select(*columns).coalesce(1)
-            one.write.parquet(f"{folder}/landing/slice_{i:08d}")
-        found = {"landing": f"{folder}/landing", "slices": values}
-        spark.createDataFrame([(json.dumps(found),)], "value string").coalesce(1).write.text(marker)
+        landing = f"{base}/{key}-{uuid.uuid4().hex[:8]}"
+        values = [r[0] for r in df.select(slice_col).distinct().orderBy(slice_col).collect()]
+        if values:
+            df.withColumn("slice", F.col(slice_col)).repartition(len(values), "slice").write.partitionBy("slice").parquet(landing)
+            _deliver_in_order(spark, landing, [f"slice={v}" for v in values])
+        else:
+            df.coalesce(1).write.parquet(f"{landing}/slice=none")
+        found = {"landing": landing, "slices": values or [None]}
+        write_marker(spark, marker, found)
     return Replay(found["landing"], slice_col, tuple(found["slices"]), df.schema)
 
 
@@ -120,6 +110,6 @@ def id_slice_replay(spark: SparkSession, trips: DataFrame, rows_per_slice: int)
         F.col("Pickup_longitude").alias("lon"),
         F.col("Pickup_latitude").alias("lat"),
         "Trip_distance",
-        F.floor(F.col("id") / F.lit(int(rows_per_slice))).cast("long").alias("batch_no"),
+        id_slice(rows_per_slice).alias("batch_no"),
     )
     return prepare_replay(spark, sliced, "batch_no", f"trip_slices_{int(rows_per_slice)}")
