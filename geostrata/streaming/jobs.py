@@ -372,10 +372,11 @@ def feed_ingest_stream(spark: SparkSession, data_dir: str, stop_after: int | Non
             f"{out}/quarantine/batch_id={batch_id}")
         tagged.unpersist()
 
+    records = []
     if stop_after is not None:
         k = max(i for i, v in enumerate(replay.slices) if v <= stop_after)
-        run_available(replay.read_stream(spark, k).writeStream.foreachBatch(land), f"{out}/checkpoint")
-    records = run_available(replay.read_stream(spark).writeStream.foreachBatch(land), f"{out}/checkpoint")
+        records = run_available(replay.read_stream(spark, k).writeStream.foreachBatch(land), f"{out}/checkpoint")
+    records += run_available(replay.read_stream(spark).writeStream.foreachBatch(land), f"{out}/checkpoint")
     if not records:
         return spark.createDataFrame([], replay.schema)
     return spark.read.parquet(f"{out}/landed").select(*replay.schema.fieldNames())
@@ -466,15 +467,16 @@ def strata_table_upsert(spark: SparkSession, data_dir: str, fraction: float = 0.
         merged.select(*cols).write.mode("overwrite").parquet(f"{out}/table/v={batch_id}")
 
     kept = kept_rows(replay.read_stream(spark), cells, fraction, seed, bits)
+    records = []
     if stop_after is not None:
         k = max(i for i, val in enumerate(replay.slices) if val <= stop_after)
         kept_k = kept_rows(replay.read_stream(spark, k), cells, fraction, seed, bits)
-        run_available(kept_k.writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    records = run_available(kept.writeStream.foreachBatch(merge), f"{out}/checkpoint")
+        records = run_available(kept_k.writeStream.foreachBatch(merge), f"{out}/checkpoint")
+    records += run_available(kept.writeStream.foreachBatch(merge), f"{out}/checkpoint")
     last = records[-1]["batchId"] if records else None
-    if last is None and stop_after is None:
+    if last is None:
         return empty.select("geohash", "rows", "n_h", "sum", "sum_sq", "mean", F.col("m2").alias("var"))
-    table = spark.read.parquet(f"{out}/table/v={last}") if last is not None else empty
+    table = spark.read.parquet(f"{out}/table/v={last}")
     return table.select(
         "geohash", "rows", "n_h", "sum", "sum_sq", "mean",
         F.when(F.col("n_h") >= 2, F.col("m2") / (F.col("n_h") - 1)).alias("var"),

@@ -40,6 +40,16 @@ def test_a_stopped_stream_ends_like_an_unbroken_one(spark, small, at):
     assert whole and again == whole
 
 
+def test_tables_are_whole_after_a_stop_at_the_last_file(spark, small):
+    folder, files = small
+    landed = jobs.feed_ingest_stream(spark, folder, stop_after=files[-1])
+    feed = spark.read.parquet(f"{folder}/trip_feed.parquet")
+    good = feed.where("lon between -180 and 180 and lat between -90 and 90 and Trip_distance is not null")
+    assert rows(landed.select("id", "arrived_at")) == rows(good.select("id", "arrived_at"))
+    upserted = jobs.strata_table_upsert(spark, folder, stop_after=files[-1])
+    assert upserted.count() == jobs.stream_strata_stats(spark, folder).count() > 0
+
+
 def test_an_empty_feed_gives_an_empty_result(spark, tiny, tmp_path):
     spark.createDataFrame([], FEED_SCHEMA).write.parquet(f"{tmp_path}/trip_feed.parquet")
     assert jobs.stream_scan(spark, str(tmp_path)).count() == 0
