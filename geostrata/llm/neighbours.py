@@ -1,10 +1,11 @@
 """Approximate nearest neighbours: a graph built by NN-descent, and greedy search in it.
 
 Nearness is the inner product. Every vector starts with its nearest in a few slices along
-random directions. Then neighbours of neighbours meet: each node's list comes together
-with the vectors in it, all pairs of them are compared, and every vector keeps the
-nearest it has met. A search starts at a node's own list, and in each round opens the
-nearest nodes that it has not opened yet, until these bring nothing new.
+random directions. Then neighbours of neighbours meet: the vectors that a node lists and
+the nearest that list it come together, all pairs of them are compared, and every vector
+keeps the nearest it has met. A search starts at a node's own list, follows links in both
+directions, and in each round opens the nearest nodes that it has not opened yet, until
+these bring nothing new.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from geostrata.llm.columns import written
 
-DEGREE = 24
+DEGREE = 32
 SLICE = 8192
 _PAIRS = "id long, near long, score float"
 
@@ -103,7 +104,13 @@ def _best(pairs: DataFrame, most: int) -> DataFrame:
     return pairs.groupBy("id", "near").agg(F.max("score").alias("score")).withColumn("rank", rank).where(F.col("rank") <= most)
 
 
-def build_graph(packed: DataFrame, degree: int = DEGREE, slices: int = 4, rounds: int = 3, seed: int = 7) -> DataFrame:
+def _reverse(graph: DataFrame, degree: int) -> DataFrame:
+    """For each vector (``node``) the ``degree`` nearest of those that list it, however many these are."""
+    rank = F.row_number().over(Window.partitionBy("near").orderBy(F.desc("score"), "id"))
+    return graph.withColumn("back", rank).where(F.col("back") <= degree).select(F.col("near").alias("node"), "id")
+
+
+def build_graph(packed: DataFrame, degree: int = DEGREE, slices: int = 8, rounds: int = 3, seed: int = 7) -> DataFrame:
     """``id``, ``near``, ``score`` and ``rank``: up to ``degree`` near vectors of each."""
     total, first = packed.count(), packed.first()
     random, dims = np.random.default_rng(seed), len(first.short) // 2 if first else 1
@@ -123,7 +130,8 @@ def build_graph(packed: DataFrame, degree: int = DEGREE, slices: int = 4, rounds
     graph = written(_best(found, degree), "neighbours")
     for _ in range(rounds):
         least = graph.groupBy("id").agg(F.when(F.count("*") >= degree, F.min("score")).otherwise(float("-inf")).alias("least"))
-        lists = graph.select(F.col("id").alias("node"), F.col("near").alias("id")).union(graph.select("id", "id").distinct())
+        lists = (graph.select(F.col("id").alias("node"), F.col("near").alias("id")).union(_reverse(graph, degree))
+                 .union(graph.select("id", "id")).distinct())
         meeting = lists.join(packed.join(least, "id"), "id").repartition("node").sortWithinPartitions("node")
         graph = written(_best(graph.select("id", "near", "score").union(meeting.mapInArrow(_by_key("node", _meet), _PAIRS)), degree),
                         "neighbours")
@@ -159,6 +167,9 @@ def nearest(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: st
     packed = written(_packed(whole, float(most)), "short-vectors")
     graph = build_graph(packed)
 
+    links = written(graph.select(F.col("id").alias("near"), F.col("near").alias("next"))
+                    .union(_reverse(graph, DEGREE).toDF("near", "next")).distinct(), "links")
+
     sorted_by = lambda rows: rows.repartition("id").sortWithinPartitions("id", "near")
     own = sought.select("id", F.col("id").alias("near"))
     beams = written(graph.join(sought, "id", "semi").select("id", "near", F.col("score").cast("double").alias("score"), "rank")
@@ -168,7 +179,6 @@ def nearest(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: st
         now = written(beams.where(~F.col("open")).withColumn("turn", turn).where(F.col("turn") <= opened).select("id", "near"), "opened")
         if now.isEmpty():
             break
-        links = graph.select(F.col("id").alias("near"), F.col("near").alias("next"))
         new = (now.join(links, "near").select("id", F.col("next").alias("near")).where("id <> near").distinct()
                .join(beams.select("id", "near"), ["id", "near"], "anti").union(own))
         new = sorted_by(new.join(packed.toDF("near", "short"), "near"))
