@@ -5,7 +5,7 @@ random directions. Then neighbours of neighbours meet: the vectors that a node l
 the nearest that list it come together, all pairs of them are compared, and every vector
 keeps the nearest it has met. A search starts at a node's own list, follows links in both
 directions, and in each round opens the nearest nodes that it has not opened yet, until
-these bring nothing new.
+hardly any are left.
 """
 
 from __future__ import annotations
@@ -56,10 +56,11 @@ def _nearest_in_slice(degree: int):
             k = min(degree, len(ids) - 1)
             for a in range(0, len(ids) if k > 0 else 0, 512):
                 score = x[a:a + 512] @ x.T
-                own = np.arange(len(score))
-                score[own, own + a] = -np.inf
+                score[ids[a:a + 512, None] == ids] = -np.inf  # where two directions meet, a vector may occur twice
                 best = np.argpartition(-score, k - 1, axis=1)[:, :k]
-                yield _pairs(np.repeat(ids[a:a + 512], k), ids[best].ravel(), np.take_along_axis(score, best, 1).ravel())
+                found = np.take_along_axis(score, best, 1).ravel()
+                other = found > -np.inf
+                yield _pairs(np.repeat(ids[a:a + 512], k)[other], ids[best].ravel()[other], found[other])
     return run
 
 
@@ -114,19 +115,19 @@ def build_graph(packed: DataFrame, degree: int = DEGREE, slices: int = 8, rounds
     """``id``, ``near``, ``score`` and ``rank``: up to ``degree`` near vectors of each."""
     total, first = packed.count(), packed.first()
     random, dims = np.random.default_rng(seed), len(first.short) // 2 if first else 1
-    found = None
-    for _ in range(slices):
-        direction = random.normal(size=dims).astype(np.float32)
-
-        def project(batches: Iterator[pa.RecordBatch], direction: np.ndarray = direction) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                x = _matrix(batch.column("short"), np.float16).astype(np.float32)
-                yield batch.append_column("place", pa.array(x @ direction if len(x) else [], pa.float32()))
-
-        placed = packed.mapInArrow(project, "id long, short binary, place float")
-        # equal vectors have one place, so the id parts them
-        near = placed.repartitionByRange(-(-total // SLICE) or 1, "place", "id").mapInArrow(_nearest_in_slice(degree), _PAIRS)
-        found = near if found is None else found.union(near)
+    directions = random.normal(size=(slices, dims)).astype(np.float32)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _matrix(batch.column("short"), np.float16).astype(np.float32)
+            for i, direction in enumerate(directions if len(x) else ()):
+                places = [pa.array(np.full(len(x), i, np.int32)), pa.array(x @ direction)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *places], ["id", "short", "line", "place"])
+
+    placed = packed.mapInArrow(project, "id long, short binary, line int, place float")
+    # equal vectors have one place, so the id parts them
+    found = (placed.repartitionByRange(-(-total * slices // SLICE) or 1, "line", "place", "id")
+             .mapInArrow(_nearest_in_slice(degree), _PAIRS))
     graph = written(_best(found, degree), "neighbours")
     for _ in range(rounds):
         least = graph.groupBy("id").agg(F.when(F.count("*") >= degree, F.min("score")).otherwise(float("-inf")).alias("least"))
@@ -153,12 +154,13 @@ def _score(query: str, vector: str, kind: type | None):
 
 
 def nearest(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: str = "embedding", k: int = 20, beam: int = 40,
-            opened: int = 40) -> DataFrame:
+            opened: int = 40, settled: float = 0.01) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``key`` and ``score``: the ``k`` nearest found for all rows where ``queries`` holds.
 
     Keys are unique and vectors have one length. Vectors that are null or zero or hold a
     null or a number that is not finite take no part. Ties go to the smaller key. A search
-    keeps the ``beam`` nearest and opens up to ``opened`` of them in a round.
+    keeps the ``beam`` nearest and opens up to ``opened`` of them in a round. The rounds end
+    when the vectors still to open are at most the share ``settled`` of all that are kept.
     """
     whole = vectors.where(_usable(F.col(vector)) & F.col(key).isNotNull())
     sought = whole.where(queries).select(F.col(key).cast("long").alias("id"))
@@ -177,7 +179,7 @@ def nearest(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: st
     while True:
         turn = F.row_number().over(Window.partitionBy("id").orderBy("rank"))
         now = written(beams.where(~F.col("open")).withColumn("turn", turn).where(F.col("turn") <= opened).select("id", "near"), "opened")
-        if now.isEmpty():
+        if now.count() <= settled * beams.count():
             break
         new = (now.join(links, "near").select("id", F.col("next").alias("near")).where("id <> near").distinct()
                .join(beams.select("id", "near"), ["id", "near"], "anti").union(own))
