@@ -57,8 +57,8 @@ def in_range(lon: Column, lat: Column) -> Column:
 
 
 def point_ok(id_: Column, lon: Column, lat: Column) -> Column:
-    """Id and point present, point in range (false, never null)."""
-    return F.coalesce(id_.isNotNull() & lon.isNotNull() & lat.isNotNull() & in_range(lon, lat), F.lit(False))
+    """Id and point present, point in range; the null checks make it false, never null."""
+    return id_.isNotNull() & lon.isNotNull() & lat.isNotNull() & in_range(lon, lat)
 
 
 def trip_status() -> Column:
