@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,15 +53,15 @@ def _pairs(ids: np.ndarray, near: np.ndarray, score: np.ndarray) -> pa.RecordBat
 def _nearest_in_slice(degree: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, x = batch.column("id").to_numpy(), _matrix(batch.column("short"), np.float16).astype(np.float32)
-            k = min(degree, len(ids) - 1)
-            for a in range(0, len(ids) if k > 0 else 0, 512):
-                score = x[a:a + 512] @ x.T
-                score[ids[a:a + 512, None] == ids] = -np.inf  # where two directions meet, a vector may occur twice
-                best = np.argpartition(-score, k - 1, axis=1)[:, :k]
-                found = np.take_along_axis(score, best, 1).ravel()
-                other = found > -np.inf
-                yield _pairs(np.repeat(ids[a:a + 512], k)[other], ids[best].ravel()[other], found[other])
+            for line in batch.column("line").unique():  # a vector occurs once along each direction
+                own = batch.filter(pc.equal(batch.column("line"), line))
+                ids, x = own.column("id").to_numpy(), _matrix(own.column("short"), np.float16).astype(np.float32)
+                k = min(degree, len(ids) - 1)
+                for a in range(0, len(ids) if k > 0 else 0, 512):
+                    score = x[a:a + 512] @ x.T
+                    score[ids[a:a + 512, None] == ids] = -np.inf
+                    best = np.argpartition(-score, k - 1, axis=1)[:, :k]
+                    yield _pairs(np.repeat(ids[a:a + 512], k), ids[best].ravel(), np.take_along_axis(score, best, 1).ravel())
     return run
 
 

@@ -77,6 +77,14 @@ def test_neighbours_reach_most_of_the_true_ones(spark):
     assert len(found) == 300 and hits >= 0.9 * 300
 
 
+def test_neighbours_beyond_a_tight_group_are_found(spark):
+    draw = np.random.default_rng(4)
+    x = (np.repeat(draw.normal(size=(120, 16)), 5, axis=0) + 0.01 * draw.normal(size=(600, 16))).astype(np.float32)
+    found = neighbours.nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>"),
+                               F.col("vec_id") % 50 == 0).groupBy("query_id").count().collect()
+    assert len(found) == 12 and {r["count"] for r in found} == {20}
+
+
 def test_benchmark_windows_are_found_exactly(spark):
     words = [f"b{i}" for i in range(30)]
     items = [("long", " ".join(words[:14])), ("short", "Zeta eta"), ("none", None), ("empty", "..."), ("twin", " ".join(words[:14]))]
