@@ -5,7 +5,7 @@ random directions. Then neighbours of neighbours meet: the vectors that a node l
 the nearest that list it come together, all pairs of them are compared, and every vector
 keeps the nearest it has met. A search starts at a node's own list, follows links in both
 directions, and in each round opens the nearest nodes that it has not opened yet, until
-hardly any are left.
+none is left.
 """
 
 from __future__ import annotations
@@ -154,14 +154,13 @@ def _score(query: str, vector: str, kind: type | None):
     return _by_key(query, handle)
 
 
-def nearest(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: str = "embedding", k: int = 20, beam: int = 40,
-            opened: int = 40, settled: float = 0.01) -> DataFrame:
+def nearest(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: str = "embedding", k: int = 20, beam: int = 40) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``key`` and ``score``: the ``k`` nearest found for all rows where ``queries`` holds.
 
     Keys are unique and vectors have one length. Vectors that are null or zero or hold a
     null or a number that is not finite take no part. Ties go to the smaller key. A search
-    keeps the ``beam`` nearest and opens up to ``opened`` of them in a round. The rounds end
-    when the vectors still to open are at most the share ``settled`` of all that are kept.
+    keeps the ``beam`` nearest and ends when it has opened all of these; later rounds go on
+    with the other searches only.
     """
     whole = vectors.where(_usable(F.col(vector)) & F.col(key).isNotNull())
     sought = whole.where(queries).select(F.col(key).cast("long").alias("id"))
@@ -175,24 +174,22 @@ def nearest(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: st
 
     sorted_by = lambda rows: rows.repartition("id").sortWithinPartitions("id", "near")
     own = sought.select("id", F.col("id").alias("near"))
-    beams = written(graph.join(sought, "id", "semi").select("id", "near", F.col("score").cast("double").alias("score"), "rank")
-                    .withColumn("open", F.lit(False)), "beams")
-    while True:
-        turn = F.row_number().over(Window.partitionBy("id").orderBy("rank"))
-        now = written(beams.where(~F.col("open")).withColumn("turn", turn).where(F.col("turn") <= opened).select("id", "near"), "opened")
-        if now.count() <= settled * beams.count():
-            break
-        new = (now.join(links, "near").select("id", F.col("next").alias("near")).where("id <> near").distinct()
-               .join(beams.select("id", "near"), ["id", "near"], "anti").union(own))
+    going = F.max(~F.col("open")).over(Window.partitionBy("id")).alias("going")
+    beams = written(graph.join(sought, "id", "semi").select("id", "near", F.col("score").cast("double").alias("score"))
+                    .withColumns({"open": F.lit(False), "going": F.lit(True)}), "beams")
+    ended = beams.where(~F.col("going"))
+    while not beams.where("going").isEmpty():
+        beams = beams.where("going")
+        new = (beams.where(~F.col("open")).join(links, "near").select("id", F.col("next").alias("near")).where("id <> near").distinct()
+               .join(beams.select("id", "near"), ["id", "near"], "anti").union(own.join(beams, "id", "semi")))
         new = sorted_by(new.join(packed.toDF("near", "short"), "near"))
         new = new.mapInArrow(_score("id", "short", np.float16), "id long, near long, score double").withColumn("open", F.lit(False))
-        before = beams.join(now.withColumn("now", F.lit(True)), ["id", "near"], "left").select(
-            "id", "near", "score", (F.col("open") | F.col("now").isNotNull()).alias("open"))
         rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "near"))
-        beams = written(before.union(new).withColumn("rank", rank).where(F.col("rank") <= beam)
-                        .select("id", "near", "score", "rank", "open"), "beams")
+        beams = written(beams.select("id", "near", "score", F.lit(True).alias("open")).union(new).withColumn("rank", rank)
+                        .where(F.col("rank") <= beam).select("id", "near", "score", "open", going), "beams")
+        ended = ended.union(beams.where(~F.col("going")))
 
-    last = sorted_by(beams.select("id", "near").union(own).join(whole.toDF("near", "vector"), "near"))
+    last = sorted_by(ended.select("id", "near").union(own).join(whole.toDF("near", "vector"), "near"))
     exact = last.mapInArrow(_score("id", "vector", None), "id long, near long, score double")
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "near"))
     return (exact.withColumn("rank", rank).where(F.col("rank") <= k)

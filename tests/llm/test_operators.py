@@ -85,6 +85,20 @@ def test_neighbours_beyond_a_tight_group_are_found(spark):
     assert len(found) == 12 and {r["count"] for r in found} == {20}
 
 
+def test_a_hard_search_goes_on_when_all_others_have_ended(spark, monkeypatch):
+    # vector i is linked to i + 1 only; searches for the first 200 find an end at once, the one for 1000 has a long way to go
+    angle = np.concatenate([np.arange(400) * 10.0, 5000 + np.arange(12) * 0.1])
+    ids = [*range(400), *range(1000, 1012)]
+    x = np.stack([np.cos(angle), np.sin(angle)], 1).astype(np.float32)
+    edges = [(i, i + 1) for i in range(0, 400, 2)] + [(i, i + 1) for i in range(1000, 1011)]
+    at = {v: x[i].astype(float) for i, v in enumerate(ids)}
+    graph = spark.createDataFrame([(a, b, float(at[a] @ at[b]), 1) for a, b in edges], "id long, near long, score float, rank int")
+    monkeypatch.setattr(neighbours, "build_graph", lambda packed: graph)
+    rows = spark.createDataFrame([(v, x[i].tolist()) for i, v in enumerate(ids)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(rows, (F.col("vec_id") % 2 == 0) & (F.col("vec_id") <= 1000)).where("query_id = 1000").collect()
+    assert {r.vec_id for r in found} == set(range(1001, 1012))
+
+
 def test_benchmark_windows_are_found_exactly(spark):
     words = [f"b{i}" for i in range(30)]
     items = [("long", " ".join(words[:14])), ("short", "Zeta eta"), ("none", None), ("empty", "..."), ("twin", " ".join(words[:14]))]
