@@ -3,7 +3,7 @@
 Nearness is the inner product. Every vector starts with its nearest in a few slices along
 random directions. Then neighbours of neighbours meet: the vectors that a node lists and
 the nearest that list it come together, all pairs of them are compared, and every vector
-keeps the nearest it has met. A search starts at a node's own list, follows links in both
+keeps the nearest it has met. This goes on until the lists hardly change. A search starts at a node's own list, follows links in both
 directions, and in each round opens the nearest nodes that it has not opened yet, until
 none is left.
 """
@@ -84,8 +84,8 @@ def _by_key(key: str, handle: Callable[[pa.Table, np.ndarray], pa.RecordBatch]):
 
 
 def _meet(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
-    """All pairs in each node's list that are nearer than the farthest neighbour of their first."""
-    ids, least = rows["id"].to_numpy(), rows["least"].to_numpy()
+    """Pairs in each node's list that have not met there and are nearer than the farthest neighbour of their first."""
+    ids, least, fresh = rows["id"].to_numpy(), rows["least"].to_numpy(), rows["fresh"].to_numpy()
     x = _matrix(rows["short"], np.float16).astype(np.float32)
     size = np.diff(np.append(starts, len(ids)))
     found = []
@@ -93,7 +93,7 @@ def _meet(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
         at = starts[size == n][:, None] + np.arange(n)
         for some in np.array_split(at, -(-len(at) // 1024)):
             score = x[some] @ x[some].transpose(0, 2, 1)
-            node, i, j = np.nonzero(score > least[some][:, :, None])
+            node, i, j = np.nonzero((score > least[some][:, :, None]) & (fresh[some][:, :, None] | fresh[some][:, None, :]))
             a, b = some[node, i], some[node, j]
             new = ids[a] != ids[b]
             found.append((ids[a[new]], ids[b[new]], score[node, i, j][new]))
@@ -101,9 +101,10 @@ def _meet(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
 
 
 def _best(pairs: DataFrame, most: int) -> DataFrame:
-    """The ``most`` nearest of each id, each once."""
+    """The ``most`` nearest of each id, each once; ``old`` if any of its rows is."""
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "near"))
-    return pairs.groupBy("id", "near").agg(F.max("score").alias("score")).withColumn("rank", rank).where(F.col("rank") <= most)
+    once = pairs.groupBy("id", "near").agg(F.max("score").alias("score"), F.max("old").alias("old"))
+    return once.withColumn("rank", rank).where(F.col("rank") <= most)
 
 
 def _reverse(graph: DataFrame, degree: int) -> DataFrame:
@@ -112,8 +113,11 @@ def _reverse(graph: DataFrame, degree: int) -> DataFrame:
     return graph.withColumn("back", rank).where(F.col("back") <= degree).select(F.col("near").alias("node"), "id")
 
 
-def build_graph(packed: DataFrame, degree: int = DEGREE, slices: int = 8, rounds: int = 3, seed: int = 7) -> DataFrame:
-    """``id``, ``near``, ``score`` and ``rank``: up to ``degree`` near vectors of each."""
+def build_graph(packed: DataFrame, degree: int = DEGREE, slices: int = 8, settled: float = 0.01, seed: int = 7) -> DataFrame:
+    """``id``, ``near``, ``score`` and ``rank``: up to ``degree`` near vectors of each.
+
+    The rounds end when one has replaced at most the share ``settled`` of all neighbours.
+    """
     total, first = packed.count(), packed.first()
     random, dims = np.random.default_rng(seed), len(first.short) // 2 if first else 1
     directions = random.normal(size=(slices, dims)).astype(np.float32)
@@ -129,14 +133,20 @@ def build_graph(packed: DataFrame, degree: int = DEGREE, slices: int = 8, rounds
     # equal vectors have one place, so the id parts them
     found = (placed.repartitionByRange(-(-total * slices // SLICE) or 1, "line", "place", "id")
              .mapInArrow(_nearest_in_slice(degree), _PAIRS))
-    graph = written(_best(found, degree), "neighbours")
-    for _ in range(rounds):
+    graph = written(_best(found.withColumn("old", F.lit(False)), degree), "neighbours")
+    met = None
+    while graph.where(~F.col("old")).count() > settled * graph.count():
         least = graph.groupBy("id").agg(F.when(F.count("*") >= degree, F.min("score")).otherwise(float("-inf")).alias("least"))
         lists = (graph.select(F.col("id").alias("node"), F.col("near").alias("id")).union(_reverse(graph, degree))
-                 .union(graph.select("id", "id")).distinct())
-        meeting = lists.join(packed.join(least, "id"), "id").repartition("node").sortWithinPartitions("node")
-        graph = written(_best(graph.select("id", "near", "score").union(meeting.mapInArrow(_by_key("node", _meet), _PAIRS)), degree),
-                        "neighbours")
+                 .union(graph.select("id", "id"))).withColumns({"now": F.lit(True), "fresh": F.lit(True)})
+        if met:
+            lists = lists.union(met.select("node", "id", F.lit(False), F.lit(False)))
+        met = written(lists.repartition("node").groupBy("node", "id").agg(F.max("now").alias("now"), F.min("fresh").alias("fresh"))
+                      .where("now").withColumn("changed", F.max("fresh").over(Window.partitionBy("node"))), "lists")
+        meeting = (met.where("changed").select("node", "id", "fresh").join(packed.join(least, "id"), "id")
+                   .repartition("node").sortWithinPartitions("node"))
+        pairs = meeting.mapInArrow(_by_key("node", _meet), _PAIRS).withColumn("old", F.lit(False))
+        graph = written(_best(graph.select("id", "near", "score", F.lit(True).alias("old")).union(pairs), degree), "neighbours")
     return graph
 
 

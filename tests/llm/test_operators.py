@@ -99,6 +99,16 @@ def test_a_hard_search_goes_on_when_all_others_have_ended(spark, monkeypatch):
     assert {r.vec_id for r in found} == set(range(1001, 1012))
 
 
+def test_neighbour_lists_grow_until_they_settle(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SLICE", 32)  # a start as poor as that of a large table: three rounds reach 0.41
+    x = np.random.default_rng(4).normal(size=(3000, 12)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    packed = spark.createDataFrame([(i, bytearray(v.astype(np.float16).tobytes())) for i, v in enumerate(x)], "id long, short binary")
+    found = neighbours.build_graph(packed, degree=10, slices=2).where("id < 200").collect()
+    exact = np.argsort(-(x[:200] @ x.T), axis=1)[:, 1:21]
+    assert sum(r.near in exact[r.id] for r in found) >= 0.46 * 200 * 20
+
+
 def test_benchmark_windows_are_found_exactly(spark):
     words = [f"b{i}" for i in range(30)]
     items = [("long", " ".join(words[:14])), ("short", "Zeta eta"), ("none", None), ("empty", "..."), ("twin", " ".join(words[:14]))]
