@@ -165,6 +165,17 @@ def test_quality_and_language_are_learnt(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 120 else "und") for r in found)
 
 
+def test_a_rare_language_keeps_its_contexts(spark):
+    # invented languages: one with many different words, one with a single document
+    draw = random.Random(6)
+    common = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(20)) for _ in range(40)]
+    rows = [(i, t, "common") for i, t in enumerate(common)] + [(40, "uvu vuv wuw vwv", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    whole, parts = ({r.doc_id: r for r in language.identify(docs, language.train(docs, leaves=n)).collect()} for n in (10**6, 300))
+    assert all(r.lang_pred == r.lang for r in parts.values()) and len(parts) == 41
+    assert [parts[i].score for i in range(41)] == pytest.approx([whole[i].score for i in range(41)])
+
+
 @needs_tokenizers
 def test_token_ids_equal_the_library_and_decode_to_the_text(spark):
     codec = byte_bpe.TreeCodec(byte_bpe.read_ranks(f"{TOKENIZERS}/byte_bpe_50k.tiktoken"), leaf=16)
