@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geostrata.llm import byte_bpe, decontamination, hilbert, language, near_duplicates, neighbours, quality, secret_scan, token_files, warc
+from geostrata.llm import byte_bpe, decontamination, hilbert, language, near_duplicates, neighbours, quality, repeats, secret_scan, token_files, warc
 from geostrata.llm.columns import tables
 from geostrata.session import scratch_dir
 
@@ -100,3 +100,11 @@ def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     found = token_files.read_tokens(token_files.write_tokens(docs, path, scratch_dir(spark, "tokens")))
     return found.select(F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.crc32("ids").alias("ids_crc32"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how much of its text lies in passages of 400 bytes that occur more than once, and a digest of the rest."""
+    docs = tables(spark, data_dir, "documents", "doc_id", "text").withColumn("n_bytes", F.octet_length(F.coalesce("text", F.lit(""))).cast("long"))
+    kept = repeats.without_repeats(repeats.find_repeats(docs), keep_text=False)
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
