@@ -41,22 +41,25 @@ def _typed(field: Column, dtype: T.DataType) -> Column:
     return F.when(field.rlike(_NUMBER), field.try_cast(dtype))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their fields, typed columns and a reason (null when good)."""
-    data = lines.where(F.col("line_no") > 0).select(
-        "file_name", "line_no", clean_line(F.col("line")).alias("text")
-    ).where(F.col("text") != "")
-    data = data.select("file_name", "line_no", split_fields(F.col("text")).alias("f"))
+def parse_text(data: DataFrame, *keep: str) -> DataFrame:
+    """Typed columns and a reason (null when good) of each data line in ``text``, beside the columns ``keep``."""
+    data = data.where(F.col("text") != "").select(*keep, split_fields(F.col("text")).alias("f"))
     typed = [
         _typed(F.col("f")[i], dtype).alias(name) for i, (name, dtype) in enumerate(TRIP_FIELDS)
     ]
-    parsed = data.select("file_name", "line_no", F.size("f").alias("n_fields"), *typed)
+    parsed = data.select(*keep, F.size("f").alias("n_fields"), *typed)
     reason = F.when(F.col("n_fields") != len(TRIP_FIELDS), "field_count")
     for name, why in _REQUIRED:
         reason = reason.when(F.col(name).isNull(), why)
     return parsed.withColumn("reason", reason)
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with their fields, typed columns and a reason (null when good)."""
+    data = lines.where(F.col("line_no") > 0).select("file_name", "line_no", clean_line(F.col("line")).alias("text"))
+    return parse_text(data, "file_name", "line_no")
+
+
 def good_trips(lines: DataFrame) -> DataFrame:
     """Typed trips of good lines: ``file_name, line_no`` and the 22 columns."""
     return parse_lines(lines).where(F.col("reason").isNull()).select("file_name", "line_no", *TRIP_COLUMNS)
