@@ -53,9 +53,12 @@ def cell_rates_current(spark: SparkSession, data_dir: str, rejected_dir: str | N
 
 
 def spatial_sample_rates(spark: SparkSession, data_dir: str, seed: int = 7, default_rate: float = 0.0,
-                         bits: int = 30) -> DataFrame:
-    """Trips sampled with their cell's current rate (cells without a rate use the default)."""
-    rates = current_rates(read_table(spark, data_dir, "cell_rates"))
+                         bits: int = 30, rates_path: str | None = None) -> DataFrame:
+    """Trips sampled with their cell's current rate (cells without a rate use the default).
+
+    The rate log is table ``cell_rates``, or the one at ``rates_path``.
+    """
+    rates = current_rates(spark.read.parquet(rates_path) if rates_path else read_table(spark, data_dir, "cell_rates"))
     s = smp.sample_by_rates(common.points(spark, data_dir, bits), rates, seed, default_rate)
     return s.select("id", "geohash", "Trip_distance", "rate")
 
@@ -161,6 +164,26 @@ def zone_sample_estimates(pairs: DataFrame, fraction: float) -> DataFrame:
     )
 
 
+def estimate_vs_truth_by_zone(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 7,
+                              bits: int = 30) -> DataFrame:
+    """Per neighborhood, sampled estimates beside the exact figures, and whether a mean misses by over two standard errors.
+
+    The sample is part of the joined rows, so one join and one aggregation give both.
+    """
+    f = smp.check_fraction(fraction)
+    v, drawn = F.col("Trip_distance"), hash_coin(F.col("id"), seed) < F.lit(f)
+    picked = F.when(drawn, v)
+    found = _spatial_join(common.points(spark, data_dir, bits), common.index(spark, data_dir, bits)).groupBy("neighborhood").agg(
+        F.count(F.lit(1)).alias("trips"), (F.count(F.when(drawn, 1)) / F.lit(f)).alias("est_trips"), F.avg(v).alias("true_mean"),
+        F.avg(picked).alias("est_mean"), F.sqrt(F.lit(1.0 - f) * F.var_samp(picked) / F.nullif(F.count(picked), F.lit(0))).alias("se_mean"))
+    miss = F.abs(F.col("est_mean") - F.col("true_mean"))
+    miss = F.when(miss < 1e-9, 0.0).otherwise(miss)  # rounding alone is no error
+    return found.select(
+        "neighborhood", "trips", "est_trips", (F.abs(F.col("est_trips") - F.col("trips")) / F.col("trips")).alias("trips_rel_error"),
+        "true_mean", "est_mean", "se_mean", F.when(F.col("true_mean") != 0, miss / F.abs("true_mean")).alias("mean_rel_error"),
+        F.when(miss == 0, F.when(F.col("se_mean").isNotNull(), False)).otherwise(miss > 2 * F.col("se_mean")).alias("outside_2se"))
+
+
 def approx_zone_counts(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 7,
                        bits: int = 30) -> DataFrame:
     """Trips per neighborhood estimated from a uniform Bernoulli sample.

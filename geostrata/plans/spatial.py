@@ -14,6 +14,7 @@ from geostrata.functions.geohash import check_bits, with_geohash
 from geostrata.operators import cover as cov
 from geostrata.operators.join import cell_candidates as _candidates
 from geostrata.operators.join import covered_points, spatial_join as _spatial_join
+from geostrata.operators.recall import recall
 from geostrata.operators.zone_lists import with_zone_matches
 from geostrata.plans import common
 from geostrata.sources.tables import read_table
@@ -209,3 +210,8 @@ def cover_vs_zone_gap(spark: SparkSession, data_dir: str, bits: int = 30) -> Dat
     )
     return agg.select("covered_rows", "inside_rows",
                       (F.col("covered_rows") - F.col("inside_rows")).alias("cover_only_rows"))
+
+
+def cover_recall(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFrame:
+    """The share of valid trips inside a zone whose own cover lacks their cell; a right cover misses none."""
+    return recall(common.points(spark, data_dir, bits), common.shapes(spark, data_dir), common.cover(spark, data_dir, bits))
