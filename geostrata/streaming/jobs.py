@@ -22,6 +22,7 @@ from geostrata.functions.geohash import check_bits, with_geohash
 from geostrata.operators import stats as st
 from geostrata.operators.cell_join import join_on_cell
 from geostrata.operators.join import spatial_join
+from geostrata.operators.partials import PARTIALS, cell_partials, merged
 from geostrata.operators.prefix import running_sums
 from geostrata.operators.sampling import check_fraction
 from geostrata.plans import common, stored
@@ -382,40 +383,36 @@ def feed_ingest_stream(spark: SparkSession, data_dir: str, stop_after: int | Non
     return spark.read.parquet(f"{out}/landed").select(*replay.schema.fieldNames())
 
 
-def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries per arrival file and validation outcome; ids seen in earlier
-    deliveries are kept in streaming deduplication state across triggers."""
-    replay = _feed(spark, data_dir)
-    out = common.job_dir(spark, "feed_validation")
-    stream = replay.read_stream(spark)
-    status = F.coalesce(_bad_reason(), F.lit("valid"))
-    every = stream.select("feed_file", status.alias("label"))
-    first = (stream.withColumn("bad", _bad_reason()).dropDuplicates(["id"])  # a bad delivery counts as seen too
-             .where(F.col("bad").isNull()).select("feed_file", F.lit("first").alias("label")))
-    counts = every.unionByName(first).groupBy("feed_file", "label").agg(F.count(F.lit(1)).alias("rows"))
-    records = run_available(counts.writeStream.outputMode("complete").foreachBatch(_versions(f"{out}/counts")),
-                            f"{out}/checkpoint")
-    schema = "batch_id bigint, feed_file int, label string, rows bigint"
+def latest_rows(spark: SparkSession, agg: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """The final row of each group of a streaming aggregation, of which every trigger writes only the changed ones."""
+    records = run_available(agg.writeStream.outputMode("update").foreachBatch(_versions(f"{out}/updates")), f"{out}/checkpoint")
     if not records:
-        return spark.createDataFrame([], "feed_file int, status string, rows bigint")
-    last = records[-1]["batchId"]
-    final = _read_versions(spark, f"{out}/counts", records, schema).where(F.col("batch_id") == last)
-    wide = final.groupBy("feed_file").agg(
-        *[F.sum(F.when(F.col("label") == s, F.col("rows")).otherwise(0)).alias(s)
-          for s in ("null_point", "out_of_range", "null_distance", "valid", "first")]
-    )
-    long = wide.select(
-        "feed_file",
-        F.explode(F.array(
-            F.struct(F.lit("null_point").alias("status"), F.col("null_point").alias("rows")),
-            F.struct(F.lit("out_of_range").alias("status"), F.col("out_of_range").alias("rows")),
-            F.struct(F.lit("null_distance").alias("status"), F.col("null_distance").alias("rows")),
-            F.struct(F.lit("redelivery").alias("status"), (F.col("valid") - F.col("first")).alias("rows")),
-            F.struct(F.lit("ok").alias("status"), F.col("first").alias("rows")),
-        )).alias("s"),
-    )
-    return long.select(F.col("feed_file").cast("int").alias("feed_file"), "s.status",
-                       F.col("s.rows").cast("long").alias("rows")).where(F.col("rows") > 0)
+        return spark.createDataFrame([], agg.schema)
+    others = [c for c in agg.columns if c not in keys]
+    return (spark.read.parquet(f"{out}/updates").groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("last"))
+            .select(*keys, "last.*"))
+
+
+def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per arrival file and validation outcome.
+
+    The stream's state has the earliest delivery of each id, valid or not, and the number of
+    rows of each file and outcome; all valid deliveries but the earliest are redeliveries.
+    """
+    label = F.coalesce(_bad_reason(), F.lit("valid"))
+    both = _feed(spark, data_dir).read_stream(spark).select(
+        "id", "arrived_at", "feed_file", label.alias("label"), F.explode(F.array(F.lit(True), F.lit(False))).alias("by_id"))
+    keys = [F.when(F.col("by_id"), F.col("id")).alias("one"),
+            *(F.when(~F.col("by_id"), F.col(c)).alias(f"of_{c}") for c in ("feed_file", "label"))]
+    state = both.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("arrived_at", "feed_file", "label")).alias("first"))
+    final = latest_rows(spark, state, ["one", "of_feed_file", "of_label"], common.job_dir(spark, "feed_validation"))
+    firsts = final.where("one is not null and first.label = 'valid'").groupBy("first.feed_file").agg(F.count(F.lit(1)).alias("ok"))
+    files = final.where("one is null").select(F.col("of_feed_file").alias("feed_file"), F.col("of_label").alias("label"), "rows")
+    ok = F.coalesce("ok", F.lit(0))
+    parts = F.when(F.col("label") != "valid", F.array(F.struct(F.col("label").alias("status"), F.col("rows").alias("rows")))).otherwise(
+        F.array(F.struct(F.lit("ok").alias("status"), ok.alias("rows")),
+                F.struct(F.lit("redelivery").alias("status"), (F.col("rows") - ok).alias("rows"))))
+    return files.join(firsts, "feed_file", "left").select("feed_file", F.inline(parts)).where("rows > 0")
 
 
 def strata_table_upsert(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 7,
@@ -430,41 +427,11 @@ def strata_table_upsert(spark: SparkSession, data_dir: str, fraction: float = 0.
     replay = _feed(spark, data_dir)
     out = common.job_dir(spark, "strata_upsert")
     cells = _static_cells(spark, data_dir, bits)
-    v = F.col("Trip_distance")
-    cols = ["geohash", "rows", "n_h", "sum", "sum_sq", "mean", "m2"]
-    empty = spark.createDataFrame([], "geohash string, rows bigint, n_h bigint, sum double, sum_sq double, "
-                                      "mean double, m2 double")
+    empty = spark.createDataFrame([], PARTIALS)
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        part = df.groupBy("geohash").agg(
-            F.count(F.lit(1)).alias("rows"), F.count(v).alias("n_h"), F.sum(v).alias("sum"),
-            F.sum(v * v).alias("sum_sq"), F.avg(v).alias("mean"),
-            F.coalesce(F.var_samp(v) * (F.count(v) - 1), F.lit(0.0)).alias("m2"),
-        )
-        prev = empty
-        if batch_id > 0:
-            prev = spark.read.parquet(f"{out}/table/v={batch_id - 1}")
-        a, b = prev.alias("a"), part.alias("b")
-        na = F.coalesce(F.col("a.n_h"), F.lit(0))
-        nb = F.coalesce(F.col("b.n_h"), F.lit(0))
-        n = na + nb
-        delta = F.col("b.mean") - F.col("a.mean")
-        mean = (F.when(na == 0, F.col("b.mean")).when(nb == 0, F.col("a.mean"))
-                .otherwise(F.col("a.mean") + delta * nb / n))
-        m2 = (F.when(na == 0, F.col("b.m2")).when(nb == 0, F.col("a.m2"))
-              .otherwise(F.col("a.m2") + F.col("b.m2") + delta * delta * na * nb / n))
-
-        def add(c):
-            return F.when(F.col(f"a.{c}").isNull(), F.col(f"b.{c}")).when(F.col(f"b.{c}").isNull(), F.col(f"a.{c}")) \
-                .otherwise(F.col(f"a.{c}") + F.col(f"b.{c}"))
-
-        merged = a.join(b, F.col("a.geohash") == F.col("b.geohash"), "full_outer").select(
-            F.coalesce(F.col("a.geohash"), F.col("b.geohash")).alias("geohash"),
-            (F.coalesce(F.col("a.rows"), F.lit(0)) + F.coalesce(F.col("b.rows"), F.lit(0))).alias("rows"),
-            n.alias("n_h"), add("sum").alias("sum"), add("sum_sq").alias("sum_sq"),
-            mean.alias("mean"), m2.alias("m2"),
-        )
-        merged.select(*cols).write.mode("overwrite").parquet(f"{out}/table/v={batch_id}")
+        prev = spark.read.parquet(f"{out}/table/v={batch_id - 1}") if batch_id > 0 else empty
+        merged(prev, cell_partials(df)).write.mode("overwrite").parquet(f"{out}/table/v={batch_id}")
 
     kept = kept_rows(replay.read_stream(spark), cells, fraction, seed, bits)
     records = []
