@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ _SLOT_BITS = 22
 _CHUNK = 1 << 16
 _BITS = 512  # of a set's mask: for each, whether an odd number of shingles fell on it
 _MASK = range(_BITS // 64)
+_LONG, _WIDE = 1024, 4096  # sets with more shingles have a mask of so many bits too, as they fill the short one
 LIST = 2048
 
 
@@ -118,10 +120,15 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
             odd = np.bincount(row * _BITS + (h & U(_BITS - 1)).astype(np.int64), minlength=len(texts) * _BITS) & 1
             mask = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(texts), -1)
             prefix = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
-            return [n, digest, _lists(h, cut[:-1], prefix), *mask.T]
+            long = n > _LONG
+            at = (np.cumsum(long) - 1)[row[long[row]]]
+            odd = np.bincount(at * _WIDE + (h[long[row]] >> U(20) & U(_WIDE - 1)).astype(np.int64), minlength=long.sum() * _WIDE) & 1
+            wide = np.full(len(texts), None)
+            wide[long] = [w.tobytes() for w in np.packbits(odd.astype(np.uint8)).reshape(-1, _WIDE // 8)]
+            return [n, digest, _lists(h, cut[:-1], prefix), pa.array(wide, pa.binary()), *mask.T]
         return each
 
-    schema = "n long, digest binary, prefix array<long>, " + ", ".join(f"m{i} long" for i in _MASK)
+    schema = "n long, digest binary, prefix array<long>, wide binary, " + ", ".join(f"m{i} long" for i in _MASK)
     return with_columns(docs, "text", schema, compute, keep_text=False).withColumn("group", F.xxhash64("n", "prefix"))
 
 
@@ -137,6 +144,22 @@ def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield batch.filter(pa.array(np.concatenate([[True], same]) | np.concatenate([same, [True]])))
 
 
+def _near(percent: int):
+    """Pairs without those whose wide masks, where both have one, differ too much."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = batch.filter(pc.and_(batch.column("wa").is_valid(), batch.column("wb").is_valid()))
+            one, other = (np.frombuffer(b"".join(both.column(c).to_pylist()), U).reshape(-1, _WIDE // 64) for c in ("wa", "wb"))
+            differ = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
+            near = differ * (100 + percent) <= (both.column("na").to_numpy() + both.column("nb").to_numpy()) * (100 - percent)
+            rest = batch.filter(pc.or_(batch.column("wa").is_null(), batch.column("wb").is_null()))
+            for rows in (both.filter(pa.array(near)), rest):
+                yield rows.select(["a", "b"])
+
+    return run
+
+
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs of classes (``a``, ``b``) whose sets are similar enough.
 
@@ -144,6 +167,10 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, pe
     need not be kept for all documents.
     """
     pairs = written(pairs, "pairs")
+    ends = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    masks = written(classes.where("wide is not null").select("id", "n", "wide").join(ends, "id", "semi"), "wide-masks")
+    one, other = (masks.toDF(x, f"n{x}", f"w{x}") for x in "ab")
+    pairs = written(pairs.join(one, "a", "left").join(other, "b", "left").mapInArrow(_near(percent), "a long, b long"), "near-pairs")
     sought = written(classes.select("id", "digest", "n", "least").join(
         broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id", "semi"), "sought")
     keys = broadcast_if_small(sought.select("least").distinct())
@@ -257,7 +284,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     signed = written(_signatures(plain, words, percent), "signatures")
     full = signed.where("n > 0")
     masks = [f"m{i}" for i in _MASK]
-    classes = written(full.groupBy("digest", "n", "group", *masks).agg(F.min("key").alias("least"))
+    classes = written(full.groupBy("digest", "n", "group", *masks).agg(F.min("key").alias("least"), F.first("wide").alias("wide"))
                       .withColumn("id", F.monotonically_increasing_id()), "classes")
     order = ["token", "n", "group"]
     shared = written(
@@ -268,7 +295,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     alone = classes.withColumn("comp", F.col("id"))
     links = _links(_candidates(shared, alone, percent, nearest=True), classes, plain, words, percent)
     found = components(links)
-    members = written(alone.drop("comp").join(found, F.col("id") == F.col("node"), "left")
+    members = written(alone.drop("comp", "wide").join(found, F.col("id") == F.col("node"), "left")
                       .select("id", "group", "n", F.coalesce("root", "id").alias("comp"), *masks), "members")
     found = components(links.union(_links(_candidates(shared, members, percent), classes, plain, words, percent)))
 
