@@ -16,6 +16,8 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geostrata.llm.columns import with_columns, written
+from geostrata.llm.columns import slices, with_columns, written
 from geostrata.llm.rans import LANES, Coder, scaled
 from geostrata.llm.shared_files import random_access, create, stream
 
@@ -51,8 +53,8 @@ _PLAIN = re.compile(r"([^\W\d_]*)([^\w\s']*)")
 class WordTokenizer:
     """Ids of whole texts from a lower-case byte-level tokenizer whose tokens never cross white space.
 
-    Each distinct word is encoded once and remembered while there is room. Plain words go
-    straight to the tokenizer's model, all others through the whole tokenizer.
+    Each different word is encoded once for many texts and remembered while there is room.
+    Plain words go straight to the tokenizer's model, all others through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -60,25 +62,53 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.coded = [i.to_bytes(int(self.type[-1]), "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {"": b""}
 
-    def _word(self, word: str) -> list[int]:
-        normal = word.lower() if word.isascii() else self.normalizer.normalize_str(word)
+    def _word(self, word: str) -> bytes:
+        if word.isascii():
+            normal = word.lower()
+        elif word.islower() and is_normalized("NFC", word):
+            normal = word
+        else:
+            normal = self.normalizer.normalize_str(word)
         plain = _PLAIN.fullmatch(normal)
         if not plain or plain[1] and not plain[1].isalpha():
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        return [t.id for part in plain.groups() if part
-                for t in self.model.tokenize(part if part.isascii() and part.isprintable() else
-                                             "".join(_BYTE_LETTERS[b] for b in part.encode()))]
-
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = set(words) - self.known.keys()
-        if len(self.known) + len(new) > _KNOWN_WORDS:
-            self.known, new = {"": b""}, set(words) - {""}
-        for word in new:
-            self.known[word] = np.array(self._word(word), self.type).tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+            return b"".join([self.coded[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
+        return b"".join([self.coded[t.id] for part in plain.groups() if part
+                         for t in self.model.tokenize(part if part.isascii() and part.isprintable() else
+                                                      part.encode().decode("latin-1").translate(_BYTE_LETTERS))])
+
+    def encode(self, texts: pa.Array, end: int) -> pa.Array:
+        """The ids of each text (large strings without nulls) and ``end``, as bytes."""
+        for space in "\n\t\r":
+            texts = pc.replace_substring(texts, space, " ")
+        lists = pc.split_pattern(texts, " ")
+        words = lists.flatten().dictionary_encode()
+        # marks after ASCII letters are tokens of their own, so both are looked up by themselves
+        lower = pc.ascii_lower(words.dictionary)
+        letters = pc.ascii_rtrim(lower, ".,;:!?")
+        plain = pc.ascii_is_alpha(letters)
+        parts = pa.concat_arrays([pc.if_else(plain, letters, words.dictionary),
+                                  pc.if_else(plain, pc.ascii_ltrim(lower, ascii_lowercase), "")]).dictionary_encode()
+        if len(self.known) + len(parts.dictionary) > _KNOWN_WORDS:
+            self.known = {"": b""}
+        coded = []
+        for part in parts.dictionary.to_numpy(zero_copy_only=False):
+            ids = self.known.get(part)
+            if ids is None:
+                ids = self.known[part] = self._word(part)
+            coded.append(ids)
+        width = int(self.type[-1])
+        size = np.fromiter(map(len, coded), np.int64, len(coded)) // width
+        part = parts.indices.to_numpy().reshape(2, -1)[:, words.indices.to_numpy()].T.ravel()
+        start, size = (np.cumsum(size) - size)[part], size[part]
+        until = np.concatenate([[0], np.cumsum(size)])
+        at = np.arange(until[-1]) + np.repeat(start - until[:-1], size)
+        ends = until[2 * np.cumsum(lists.value_lengths().to_numpy())]
+        ids = np.insert(np.frombuffer(b"".join(coded), self.type)[at], ends, end)
+        cut = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * width
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(cut.astype(np.int64)), pa.py_buffer(ids)])
 
 
 @lru_cache(maxsize=1)
@@ -93,8 +123,7 @@ def _tokenise(docs: DataFrame, definition: str, key: str, text: str, end: int) -
 
     def compute():
         words = _tokenizer(shared.value)
-        last = np.array([end], words.type).tobytes()
-        return lambda texts, _: [pa.array([words.encode(t) + last for t in pc.fill_null(texts, "").to_pylist()], pa.binary())]
+        return lambda texts, _: [words.encode(pc.fill_null(texts, ""), end)]
 
     return with_columns(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "text",
                         "ids binary", compute, keep_text=False)
@@ -106,8 +135,9 @@ def _frequencies(coded: DataFrame, kind: str) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
+            for a, b in slices(batch.column(0)):
+                ids = b"".join(batch.column(0).slice(a, b - a).to_pylist())
+                own = np.bincount(np.frombuffer(ids, kind), minlength=len(total))
                 own[:len(total)] += total
                 total = own
         seen = np.flatnonzero(total)
@@ -217,4 +247,6 @@ def read_tokens(blocks: DataFrame) -> DataFrame:
                     None, pa.py_buffer(np.concatenate([[0], 4 * ends]).astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([keys, pa.array(row["start"] + ends - length), ids], ["key", "start", "ids"])
 
-    return listed.repartition("path", "at").mapInArrow(run, "key long, start long, ids binary")
+    # the list is short and its blocks are large, so the number of tasks is given
+    tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, bases.count())
+    return listed.repartition(tasks, "path", "at").mapInArrow(run, "key long, start long, ids binary")
