@@ -103,3 +103,14 @@ def test_late_arrivals_move_the_running_mean(spark, feed):
     assert got.keys() == want.keys() and sum(w[1] for w in want.values()) > 10
     for k, w in want.items():
         assert got[k][:3] == w[:3] and got[k][3:] == pytest.approx(w[3:]) and got[k][4] == pytest.approx(at_trigger[k])
+
+
+def test_merged_cell_statistics_match_one_aggregation(spark, feed):
+    v = F.col("Trip_distance")
+    want = {r.geohash: r for r in _kept(spark, feed, 0.9).groupBy("geohash").agg(
+        F.count("*").alias("rows"), F.count(v).alias("n_h"), F.sum(v).alias("sum"), F.avg(v).alias("mean"), F.var_samp(v).alias("var")).collect()}
+    got = {r.geohash: r for r in jobs.strata_table_upsert(spark, feed, 0.9).collect()}
+    assert got.keys() == want.keys() and any(r.n_h > 2 for r in want.values())
+    for cell, w in want.items():
+        for c in ("rows", "n_h", "sum", "mean", "var"):
+            assert got[cell][c] == (w[c] if w[c] is None else pytest.approx(w[c])), c
