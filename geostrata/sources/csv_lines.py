@@ -45,7 +45,7 @@ def parse_text(data: DataFrame, *keep: str) -> DataFrame:
     """Typed columns and a reason (null when good) of each data line in ``text``, beside the columns ``keep``."""
     data = data.where(F.col("text") != "").select(*keep, split_fields(F.col("text")).alias("f"))
     typed = [
-        _typed(F.col("f")[i], dtype).alias(name) for i, (name, dtype) in enumerate(TRIP_FIELDS)
+        _typed(F.get("f", F.lit(i)), dtype).alias(name) for i, (name, dtype) in enumerate(TRIP_FIELDS)
     ]
     parsed = data.select(*keep, F.size("f").alias("n_fields"), *typed)
     reason = F.when(F.col("n_fields") != len(TRIP_FIELDS), "field_count")

@@ -17,7 +17,7 @@ from geostrata.streaming import live
 @pytest.mark.parametrize("per_trigger", [None, 1])
 def test_files_that_arrive_during_the_run_count_once(spark, tiny, tmp_path, per_trigger):
     rows = read_table(spark, tiny, "trip_csv_lines").orderBy("file_name", "line_no").collect()
-    header, body = rows[0].line, [r.line for r in rows if r.line_no > 0]
+    header, body = rows[0].line, [r.line for r in rows if r.line_no > 0] + ["too,few", "7"]  # made-up short lines
     parts = [body[i::5] for i in range(5)] + [[]]  # the last file has a header only
     folder, out = tmp_path / "in", str(tmp_path / "out")
     folder.mkdir()
