@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geostrata.functions.coin import hash_coin
 from geostrata.functions.geohash import check_bits, with_geohash
@@ -29,7 +30,7 @@ from geostrata.plans import common, stored
 from geostrata.sources.tables import read_table
 from geostrata.sources.trips import feed_points, in_range
 from geostrata.streaming.replay import Replay, feed_replay, id_slice_replay
-from geostrata.streaming.runner import progress_rows, run_available
+from geostrata.streaming.runner import progress_rows
 
 
 # ---------------------------------------------------------------- inputs
@@ -85,7 +86,7 @@ def _versions(out: str) -> Callable[[DataFrame, int], None]:
 _STATE_SCHEMA = "batch_id bigint, geohash string, rows bigint, n_h bigint, sum double, mean double, var double"
 
 
-def _read_versions(spark: SparkSession, out: str, records: list[dict], schema: str) -> DataFrame:
+def _read_versions(spark: SparkSession, out: str, records: list[dict], schema: str | StructType) -> DataFrame:
     if not records:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(out)
@@ -124,8 +125,8 @@ class StrataRun:
         return self.spark.createDataFrame(rows, f"batch_id bigint, slice {dtype}, input_rows bigint")
 
 
-# Completed full runs of the per-cell stream in this process, by session, replay
-# and parameters. The reports below (final statistics, estimates, running means,
+# Completed full runs of the per-cell stream in this process, by session, replayed
+# rows and parameters. The reports below (final statistics, estimates, running means,
 # state growth, trigger log) all read one run's written per-trigger state and
 # progress log instead of replaying the same stream again.
 _FULL_RUNS: dict[tuple, StrataRun] = {}
@@ -136,23 +137,20 @@ def strata_run(spark: SparkSession, data_dir: str, replay: Replay | None = None,
     """The complete run of the per-cell stream over a replay, run once per session."""
     replay = replay or _feed(spark, data_dir)
     zones = stored.input_key(inputs=read_table(spark, data_dir, "neighborhoods"))
-    key = (spark.sparkContext.applicationId, zones, replay.landing, float(fraction), int(seed), int(bits))
+    key = (spark.sparkContext.applicationId, zones, replay.key, float(fraction), int(seed), int(bits))
     if key not in _FULL_RUNS:
         _FULL_RUNS[key] = run_strata(spark, data_dir, replay, fraction, seed, bits)
     return _FULL_RUNS[key]
 
 
 def run_strata(spark: SparkSession, data_dir: str, replay: Replay | None = None, fraction: float = 0.2,
-               seed: int = 7, bits: int = 30, upto: int | None = None, resume_from: StrataRun | None = None,
-               stop_when: Callable[[list[dict]], bool] | None = None) -> StrataRun:
-    """Run (or resume) the sampled per-cell statistics stream in complete mode."""
+               seed: int = 7, bits: int = 30, upto: int | None = None, resume_from: StrataRun | None = None) -> StrataRun:
+    """Run (or resume) the sampled per-cell statistics stream in complete mode, up to the slice at position ``upto``."""
     replay = replay or _feed(spark, data_dir)
     out = resume_from.out if resume_from else common.job_dir(spark, "strata_stream")
     cells = _static_cells(spark, data_dir, bits)
-    stream = replay.read_stream(spark, upto)
-    agg = _cell_aggregate(kept_rows(stream, cells, fraction, seed, bits))
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_versions(f"{out}/state"))
-    records = run_available(writer, f"{out}/checkpoint", stop_when=stop_when)
+    agg = _cell_aggregate(kept_rows(replay.read_stream(), cells, fraction, seed, bits))
+    records = replay.run(agg, _versions(f"{out}/state"), f"{out}/checkpoint", "complete", upto)
     if resume_from:
         records = resume_from.records + records
     by_batch = {r["batchId"]: r for r in records}
@@ -191,10 +189,7 @@ def stream_restart_resume(spark: SparkSession, data_dir: str, stop_after: int |
     """Stop the per-cell statistics stream after arrival file ``stop_after`` (default:
     the middle one), restart it from the same checkpoint and run to the end."""
     replay = _feed(spark, data_dir)
-    if stop_after is None:
-        k = (len(replay.slices) - 1) // 2
-    else:
-        k = max(i for i, v in enumerate(replay.slices) if v <= stop_after)
+    k = (len(replay.slices) - 1) // 2 if stop_after is None else replay.last_upto(stop_after)
     first = run_strata(spark, data_dir, replay, fraction, seed, bits, upto=k)
     final = run_strata(spark, data_dir, replay, fraction, seed, bits, resume_from=first)
     return _strata_from_state(final.final_state(), fraction)
@@ -262,17 +257,10 @@ def stream_until_rows(spark: SparkSession, data_dir: str, max_rows: int = 999999
                       seed: int = 7, bits: int = 30) -> DataFrame:
     """Run the sampled stream until ``max_rows`` input rows have arrived, stop, and
     report the estimates at the trigger that reached it (or at the end)."""
-
-    def reached(records: list[dict]) -> bool:
-        return sum(int(r.get("numInputRows") or 0) for r in records) >= max_rows
-
-    run = run_strata(spark, data_dir, None, fraction, seed, bits, stop_when=reached)
-    seen, last = 0, None
-    for r in run.records:
-        seen += int(r.get("numInputRows") or 0)
-        last = r
-        if seen >= max_rows:
-            break
+    replay = _feed(spark, data_dir)
+    run = run_strata(spark, data_dir, replay, fraction, seed, bits, upto=replay.first_reaching(max_rows))
+    seen = sum(int(r.get("numInputRows") or 0) for r in run.records)
+    last = run.records[-1] if run.records else None
     if last is None:
         return spark.createDataFrame([], "last_file int, rows_seen bigint, n bigint, tau_sample double, "
                                          "est_mean double, var_total double, se_mean double")
@@ -309,32 +297,27 @@ def stream_trigger_metrics(spark: SparkSession, data_dir: str, fraction: float =
 # ---------------------------------------------------------------- row sinks
 
 
-def _file_sink(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
-    writer = rows.writeStream.format("parquet").option("path", f"{out}/sink")
-    run_available(writer, f"{out}/checkpoint")
-    return spark.read.schema(rows.schema).parquet(f"{out}/sink")
+def _land(replay: Replay, rows: DataFrame, out: str, stop_after: int | None = None) -> DataFrame:
+    """Lands the stream's rows, each trigger's in a folder of its own, which a rerun of the trigger replaces."""
+    records = []
+    if stop_after is not None:
+        records = replay.run(rows, _versions(f"{out}/sink"), f"{out}/checkpoint", upto=replay.last_upto(stop_after))
+    records += replay.run(rows, _versions(f"{out}/sink"), f"{out}/checkpoint")
+    return _read_versions(replay.spark, f"{out}/sink", records, rows.schema).select(*rows.columns)
 
 
 def stream_scan(spark: SparkSession, data_dir: str, stop_after: int | None = None) -> DataFrame:
-    """Land the trip feed, read as a stream with its fixed schema, in a
-    checkpointed file sink (optionally stopping after file ``stop_after`` and
-    resuming from the checkpoint)."""
+    """Land the trip feed, read as a stream with its fixed schema (optionally stopping
+    after file ``stop_after`` and resuming from the checkpoint)."""
     replay = _feed(spark, data_dir)
-    out = common.job_dir(spark, "stream_scan")
-    writer = lambda upto: replay.read_stream(spark, upto).writeStream.format("parquet").option("path", f"{out}/sink")
-    if stop_after is not None:
-        k = max(i for i, v in enumerate(replay.slices) if v <= stop_after)
-        run_available(writer(k), f"{out}/checkpoint")
-    run_available(writer(None), f"{out}/checkpoint")
-    return spark.read.schema(replay.schema).parquet(f"{out}/sink")
+    return _land(replay, replay.read_stream(), common.job_dir(spark, "stream_scan"), stop_after)
 
 
 def stream_geohash(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFrame:
     """Each valid streamed trip with its pickup cell."""
     replay = _feed(spark, data_dir)
-    pts = with_geohash(feed_points(replay.read_stream(spark), "feed_file"), bits=check_bits(bits))
-    return _file_sink(spark, pts.select("id", "feed_file", "geohash", "Trip_distance"),
-                      common.job_dir(spark, "stream_geohash"))
+    pts = with_geohash(feed_points(replay.read_stream(), "feed_file"), bits=check_bits(bits))
+    return _land(replay, pts.select("id", "feed_file", "geohash", "Trip_distance"), common.job_dir(spark, "stream_geohash"))
 
 
 def stream_spatial_sample(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 7,
@@ -343,8 +326,8 @@ def stream_spatial_sample(spark: SparkSession, data_dir: str, fraction: float =
     out = common.job_dir(spark, "stream_sample")
     cells = _static_cells(spark, data_dir, bits)
     replay = _feed(spark, data_dir)
-    kept = kept_rows(replay.read_stream(spark), cells, fraction, seed, bits, "feed_file")
-    return _file_sink(spark, kept.select("id", "feed_file", "geohash", "Trip_distance"), out)
+    kept = kept_rows(replay.read_stream(), cells, fraction, seed, bits, "feed_file")
+    return _land(replay, kept.select("id", "feed_file", "geohash", "Trip_distance"), out)
 
 
 def _bad_reason() -> F.Column:
@@ -373,23 +356,22 @@ def feed_ingest_stream(spark: SparkSession, data_dir: str, stop_after: int | Non
             f"{out}/quarantine/batch_id={batch_id}")
         tagged.unpersist()
 
-    records = []
+    rows, records = replay.read_stream(), []
     if stop_after is not None:
-        k = max(i for i, v in enumerate(replay.slices) if v <= stop_after)
-        records = run_available(replay.read_stream(spark, k).writeStream.foreachBatch(land), f"{out}/checkpoint")
-    records += run_available(replay.read_stream(spark).writeStream.foreachBatch(land), f"{out}/checkpoint")
+        records = replay.run(rows, land, f"{out}/checkpoint", upto=replay.last_upto(stop_after))
+    records += replay.run(rows, land, f"{out}/checkpoint")
     if not records:
         return spark.createDataFrame([], replay.schema)
     return spark.read.parquet(f"{out}/landed").select(*replay.schema.fieldNames())
 
 
-def latest_rows(spark: SparkSession, agg: DataFrame, keys: list[str], out: str) -> DataFrame:
+def latest_rows(replay: Replay, agg: DataFrame, keys: list[str], out: str) -> DataFrame:
     """The final row of each group of a streaming aggregation, of which every trigger writes only the changed ones."""
-    records = run_available(agg.writeStream.outputMode("update").foreachBatch(_versions(f"{out}/updates")), f"{out}/checkpoint")
+    records = replay.run(agg, _versions(f"{out}/updates"), f"{out}/checkpoint", "update")
     if not records:
-        return spark.createDataFrame([], agg.schema)
+        return replay.spark.createDataFrame([], agg.schema)
     others = [c for c in agg.columns if c not in keys]
-    return (spark.read.parquet(f"{out}/updates").groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("last"))
+    return (replay.spark.read.parquet(f"{out}/updates").groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("last"))
             .select(*keys, "last.*"))
 
 
@@ -400,12 +382,13 @@ def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows of each file and outcome; all valid deliveries but the earliest are redeliveries.
     """
     label = F.coalesce(_bad_reason(), F.lit("valid"))
-    both = _feed(spark, data_dir).read_stream(spark).select(
+    replay = _feed(spark, data_dir)
+    both = replay.read_stream().select(
         "id", "arrived_at", "feed_file", label.alias("label"), F.explode(F.array(F.lit(True), F.lit(False))).alias("by_id"))
     keys = [F.when(F.col("by_id"), F.col("id")).alias("one"),
             *(F.when(~F.col("by_id"), F.col(c)).alias(f"of_{c}") for c in ("feed_file", "label"))]
     state = both.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("arrived_at", "feed_file", "label")).alias("first"))
-    final = latest_rows(spark, state, ["one", "of_feed_file", "of_label"], common.job_dir(spark, "feed_validation"))
+    final = latest_rows(replay, state, ["one", "of_feed_file", "of_label"], common.job_dir(spark, "feed_validation"))
     firsts = final.where("one is not null and first.label = 'valid'").groupBy("first.feed_file").agg(F.count(F.lit(1)).alias("ok"))
     files = final.where("one is null").select(F.col("of_feed_file").alias("feed_file"), F.col("of_label").alias("label"), "rows")
     ok = F.coalesce("ok", F.lit(0))
@@ -433,13 +416,11 @@ def strata_table_upsert(spark: SparkSession, data_dir: str, fraction: float = 0.
         prev = spark.read.parquet(f"{out}/table/v={batch_id - 1}") if batch_id > 0 else empty
         merged(prev, cell_partials(df)).write.mode("overwrite").parquet(f"{out}/table/v={batch_id}")
 
-    kept = kept_rows(replay.read_stream(spark), cells, fraction, seed, bits)
+    kept = kept_rows(replay.read_stream(), cells, fraction, seed, bits)
     records = []
     if stop_after is not None:
-        k = max(i for i, val in enumerate(replay.slices) if val <= stop_after)
-        kept_k = kept_rows(replay.read_stream(spark, k), cells, fraction, seed, bits)
-        records = run_available(kept_k.writeStream.foreachBatch(merge), f"{out}/checkpoint")
-    records += run_available(kept.writeStream.foreachBatch(merge), f"{out}/checkpoint")
+        records = replay.run(kept, merge, f"{out}/checkpoint", upto=replay.last_upto(stop_after))
+    records += replay.run(kept, merge, f"{out}/checkpoint")
     last = records[-1]["batchId"] if records else None
     if last is None:
         return empty.select("geohash", "rows", "n_h", "sum", "sum_sq", "mean", F.col("m2").alias("var"))
@@ -453,13 +434,12 @@ def strata_table_upsert(spark: SparkSession, data_dir: str, fraction: float = 0.
 # ---------------------------------------------------------------- zones
 
 
-def _complete_by_name(spark: SparkSession, agg: DataFrame, out: str, schema: str) -> DataFrame:
-    records = run_available(agg.writeStream.outputMode("complete").foreachBatch(_versions(f"{out}/result")),
-                            f"{out}/checkpoint")
+def _complete_by_name(replay: Replay, agg: DataFrame, out: str, schema: str) -> DataFrame:
+    records = replay.run(agg, _versions(f"{out}/result"), f"{out}/checkpoint", "complete")
     if not records:
-        return spark.createDataFrame([], schema)
+        return replay.spark.createDataFrame([], schema)
     last = records[-1]["batchId"]
-    return spark.read.parquet(f"{out}/result").where(F.col("batch_id") == last).drop("batch_id")
+    return replay.spark.read.parquet(f"{out}/result").where(F.col("batch_id") == last).drop("batch_id")
 
 
 def stream_zone_counts(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFrame:
@@ -467,9 +447,9 @@ def stream_zone_counts(spark: SparkSession, data_dir: str, bits: int = 30) -> Da
     replay = _feed(spark, data_dir)
     out = common.job_dir(spark, "stream_zone_counts")
     index = _static_index(spark, data_dir, bits)
-    pts = with_geohash(feed_points(replay.read_stream(spark)), bits=check_bits(bits))
+    pts = with_geohash(feed_points(replay.read_stream()), bits=check_bits(bits))
     agg = spatial_join(pts, index).groupBy("neighborhood").agg(F.count(F.lit(1)).alias("trips"))
-    return _complete_by_name(spark, agg, out, "neighborhood string, trips bigint")
+    return _complete_by_name(replay, agg, out, "neighborhood string, trips bigint")
 
 
 def stream_sampled_zone_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 7,
@@ -479,9 +459,9 @@ def stream_sampled_zone_estimate(spark: SparkSession, data_dir: str, fraction: f
     replay = _feed(spark, data_dir)
     out = common.job_dir(spark, "stream_zone_estimate")
     index = _static_index(spark, data_dir, bits)
-    kept = kept_rows(replay.read_stream(spark), _static_cells(spark, data_dir, bits), f, seed, bits)
+    kept = kept_rows(replay.read_stream(), _static_cells(spark, data_dir, bits), f, seed, bits)
     v = F.col("Trip_distance")
     agg = spatial_join(kept, index).groupBy("neighborhood").agg(
         F.count(F.lit(1)).alias("sampled"), F.count(v).alias("n"), F.avg(v).alias("est_mean"))
-    res = _complete_by_name(spark, agg, out, "neighborhood string, sampled bigint, n bigint, est_mean double")
+    res = _complete_by_name(replay, agg, out, "neighborhood string, sampled bigint, n bigint, est_mean double")
     return res.select("neighborhood", "sampled", (F.col("sampled") / F.lit(f)).alias("est_trips"), "n", "est_mean")

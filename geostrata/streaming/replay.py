@@ -1,28 +1,26 @@
-"""Replaying a table as a stream of arrival files.
-
-The table is cut into slices (``feed_file`` for the trip feed, ``floor(id / R)``
-for an id-range replay of the trip table). Each slice becomes one Parquet file in
-its own folder, delivered one after another in ascending slice order, so a file
-stream source with ``maxFilesPerTrigger = 1`` (which orders files by arrival
-time) processes exactly one slice per trigger, in order. A glob over the slice
-folders selects the first k slices, which lets a query stop after slice k and
-later resume on the full set from the same checkpoint.
-
-Staging happens once per input: the landing folder is keyed by the input files,
-slice column and schema, and reused by later runs in the same scratch root.
+"""Replaying a table as a stream of slices that arrive one after another.
+
+The table is cut into slices (``feed_file`` for the trip feed, ``floor(id / R)`` for an
+id-range replay of the trip table), each written as one or more files by one job over the
+whole table. While a trigger runs, the stream does not look for new files, so at its end the
+next slice is moved into the folder that the stream reads. Each trigger thus gets exactly one
+whole slice, in order, however many files it has and whatever times a store gives them, and
+a run can end after any slice and go on later from the same checkpoint.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
+import json
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from geostrata.plans.stored import input_key, read_marker, write_marker
-from geostrata.session import scratch_root
+from geostrata.plans.stored import input_key
+from geostrata.session import scratch_dir
 from geostrata.sources.trips import id_slice
 
 FEED_SCHEMA = T.StructType([
@@ -35,71 +33,111 @@ FEED_SCHEMA = T.StructType([
 ])
 
 
-@dataclass(frozen=True)
 class Replay:
-    """A staged replay: landing folders ``slice=<value>`` and the slice values in order."""
-
-    landing: str
-    slice_col: str
-    slices: tuple
-    schema: T.StructType
-
-    def path(self, upto: int | None = None) -> str:
-        """Stream path over all slices, or over slice ordinals ``0 .. upto``."""
-        if upto is None or upto >= len(self.slices) - 1:
-            return f"{self.landing}/slice=*"
-        names = ",".join(map(str, self.slices[:upto + 1]))
-        return f"{self.landing}/slice={{{names}}}"
-
-    def read_stream(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """The replay as a streaming DataFrame, one slice per trigger."""
-        return (
-            spark.readStream.schema(self.schema)
-            .option("maxFilesPerTrigger", 1)
-            .parquet(self.path(upto))
-        )
-
-    def read_batch(self, spark: SparkSession) -> DataFrame:
-        """The same rows as a batch DataFrame."""
-        return spark.read.schema(self.schema).parquet(self.path())
-
-
-def _deliver_in_order(spark: SparkSession, landing: str, names: list[str]) -> None:
-    """Sets the files' times of change a minute apart, as a file source takes the oldest file first."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    store = hadoop.Path(landing).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for i, name in enumerate(names):
-        for found in store.globStatus(hadoop.Path(f"{landing}/{name}/part-*")):
-            store.setTimes(found.getPath(), 1_000_000_000_000 + 60_000 * i, -1)
-            if store.getFileStatus(found.getPath()).getModificationTime() != 1_000_000_000_000 + 60_000 * i:
-                raise RuntimeError(f"{landing} keeps no given file times, so slices would arrive in any order")
-
-
-def prepare_replay(spark: SparkSession, df: DataFrame, slice_col: str, name: str) -> Replay:
-    """Stage ``df`` as one file per value of ``slice_col`` (ascending), or reuse
-    an earlier staging of the same input. All slices are written by one job; a table
-    without rows becomes one empty file."""
-    base = f"{scratch_root(spark)}/geostrata/replay"
-    key = input_key(name, slice_col, df.schema.json(), inputs=df)
-    marker = f"{base}/{key}.done"
-    found = read_marker(spark, marker)
-    if found is None:
-        landing = f"{base}/{key}-{uuid.uuid4().hex[:8]}"
-        values = [r[0] for r in df.select(slice_col).distinct().orderBy(slice_col).collect()]
-        if values:
-            df.withColumn("slice", F.col(slice_col)).repartition(len(values), "slice").write.partitionBy("slice").parquet(landing)
-            _deliver_in_order(spark, landing, [f"slice={v}" for v in values])
-        else:
-            df.coalesce(1).write.parquet(f"{landing}/slice=none")
-        found = {"landing": landing, "slices": values or [None]}
-        write_marker(spark, marker, found)
-    return Replay(found["landing"], slice_col, tuple(found["slices"]), df.schema)
-
-
-def feed_replay(spark: SparkSession, feed: DataFrame) -> Replay:
+    """The rows of ``df`` as a stream for one query, a trigger for each value of ``slice_col``, ascending."""
+
+    def __init__(self, spark: SparkSession, df: DataFrame, slice_col: str, rows_per_file: int = 1_000_000):
+        self.spark, self.df, self.slice_col, self.schema = spark, df, slice_col, df.schema
+        self.rows_per_file = rows_per_file
+        self.arrived = 0  # slices that the stream can see
+
+    @cached_property
+    def key(self) -> str:
+        """Names the rows and their slices: replays of the same input have the same key."""
+        return input_key(self.slice_col, self.schema.json(), self.df.semanticHash(), inputs=self.df)
+
+    @cached_property
+    def _counts(self) -> list[tuple]:
+        return [tuple(r) for r in self.df.groupBy(self.slice_col).count().orderBy(self.slice_col).collect()]
+
+    @property
+    def slices(self) -> list:
+        """The slices' values in order of arrival."""
+        return [value for value, _ in self._counts]
+
+    def last_upto(self, value: int) -> int:
+        """The position of the last slice that is not above ``value``."""
+        return max(i for i, v in enumerate(self.slices) if v is not None and v <= value)
+
+    def first_reaching(self, rows: int) -> int:
+        """The position of the slice with which ``rows`` rows have arrived, else of the last one."""
+        seen = 0
+        for i, (_, n) in enumerate(self._counts):
+            seen += n
+            if seen >= rows:
+                return i
+        return len(self._counts) - 1
+
+    @cached_property
+    def _folder(self) -> str:
+        """Writes all slices where the stream does not look yet."""
+        folder = scratch_dir(self.spark, "replay")
+        most, total = max((n for _, n in self._counts), default=0), sum(n for _, n in self._counts)
+        files = -(-most // self.rows_per_file)
+        tasks = max(self.spark.sparkContext.defaultParallelism, -(-total // self.rows_per_file))
+        part = F.pmod(F.xxhash64(*self.df.columns), F.lit(max(files, 1)))
+        (self.df.withColumn("slice", F.coalesce(F.col(self.slice_col).cast("string"), F.lit("none")))
+         .repartition(tasks, "slice", part).write.partitionBy("slice").parquet(f"{folder}/waiting"))
+        return folder
+
+    def _deliver(self) -> None:
+        """Moves the next slice to where the stream looks for files."""
+        paths = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        value = self.slices[self.arrived]
+        waiting = paths.Path(f"{self._folder}/waiting/slice={'none' if value is None else value}")
+        target = paths.Path(f"{self._folder}/arrived/{self.arrived:09d}")
+        store = waiting.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        store.mkdirs(target.getParent())
+        if not store.rename(waiting, target):
+            raise RuntimeError(f"could not move {waiting} to {target}")
+        self.arrived += 1
+
+    def read_stream(self) -> DataFrame:
+        """The rows as a streaming DataFrame, to be run by :meth:`run`."""
+        return self.spark.readStream.schema(self.schema).parquet(f"{self._folder}/arrived/*")
+
+    def run(self, rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append",
+            upto: int | None = None) -> list[dict]:
+        """Writes what query ``rows`` gives for each slice, and returns a progress record for each trigger.
+
+        The run ends after the slice at position ``upto``, or after the last one. Another run with
+        the same checkpoint goes on from there. A failure of the query is raised.
+        """
+        end = len(self.slices) if upto is None else upto + 1
+        if self.arrived >= end:
+            return []
+        seen: dict[int, dict] = {}
+        started: list[StreamingQuery] = []
+
+        def step(batch: DataFrame, number: int) -> None:
+            write(batch, number)
+            if started and started[0].lastProgress:  # Spark keeps only the latest hundred
+                _note(seen, started[0].lastProgress)
+            if self.arrived < end:
+                self._deliver()
+
+        self._deliver()
+        query = rows.writeStream.outputMode(mode).foreachBatch(step).option("checkpointLocation", checkpoint).start()
+        started.append(query)
+        try:
+            query.processAllAvailable()
+            for progress in query.recentProgress:
+                _note(seen, progress)
+        finally:
+            query.stop()
+        return [seen[k] for k in sorted(seen)]
+
+
+def _note(seen: dict[int, dict], progress) -> None:
+    record = json.loads(progress.json)
+    if "addBatch" in (record.get("durationMs") or {}):  # an idle trigger carries the number of a batch that never ran
+        seen[record["batchId"]] = record
+
+
+def feed_replay(spark: SparkSession, feed: DataFrame, rows_per_file: int = 1_000_000) -> Replay:
     """The trip feed replayed one ``feed_file`` per trigger."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields]
-    return prepare_replay(spark, feed.select(*cols), "feed_file", "trip_feed")
+    return Replay(spark, feed.select(*cols), "feed_file", rows_per_file)
 
 
 def id_slice_replay(spark: SparkSession, trips: DataFrame, rows_per_slice: int) -> Replay:
@@ -112,4 +150,4 @@ def id_slice_replay(spark: SparkSession, trips: DataFrame, rows_per_slice: int)
         "Trip_distance",
         id_slice(rows_per_slice).alias("batch_no"),
     )
-    return prepare_replay(spark, sliced, "batch_no", f"trip_slices_{int(rows_per_slice)}")
+    return Replay(spark, sliced, "batch_no")

@@ -14,7 +14,7 @@ from geostrata.operators.sampling import check_fraction
 from geostrata.plans import common
 from geostrata.sources.trips import feed_points, point_ok
 from geostrata.streaming import jobs
-from geostrata.streaming.runner import run_available
+from geostrata.streaming.replay import Replay
 
 
 def stream_busiest_zones(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 7, bits: int = 30,
@@ -23,19 +23,20 @@ def stream_busiest_zones(spark: SparkSession, data_dir: str, fraction: float = 0
 
     Windows are kept in the stream's state until the watermark has passed them.
     """
-    stream = jobs._feed(spark, data_dir).read_stream(spark).withWatermark("arrived_at", "10 minutes")
+    replay = jobs._feed(spark, data_dir)
+    stream = replay.read_stream().withWatermark("arrived_at", "10 minutes")
     kept = jobs.kept_rows(stream, jobs._static_cells(spark, data_dir, bits), fraction, seed, bits, "arrived_at")
     counts = spatial_join(kept, jobs._static_index(spark, data_dir, bits)).groupBy(F.window("arrived_at", "15 minutes"), "neighborhood").agg(
         F.count(F.lit(1)).alias("sampled"), F.avg("Trip_distance").alias("est_mean"))
-    final = jobs.latest_rows(spark, counts, ["window", "neighborhood"], common.job_dir(spark, "busiest_zones"))
+    final = jobs.latest_rows(replay, counts, ["window", "neighborhood"], common.job_dir(spark, "busiest_zones"))
     order = Window.partitionBy("window").orderBy(F.desc("sampled"), "neighborhood")  # a row per name
     ranked = final.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select(F.col("window.start").alias("window_start"), "rank", "neighborhood", "sampled",
                          (F.col("sampled") / F.lit(float(fraction))).alias("est_trips"), "est_mean")
 
 
-def first_deliveries(spark: SparkSession, valid: DataFrame, out: str) -> DataFrame:
-    """Of each id's rows in stream ``valid`` (``id, lon, lat, Trip_distance, arrived_at``), the earliest one.
+def first_deliveries(replay: Replay, valid: DataFrame, out: str) -> DataFrame:
+    """Of each id's rows in ``valid``, a stream of ``replay`` (``id, lon, lat, Trip_distance, arrived_at``), the earliest one.
 
     Ids are kept in windows of twenty minutes that begin every ten, and forgotten with them.
     Two deliveries up to ten minutes apart share a window, where only the earlier one is
@@ -44,7 +45,7 @@ def first_deliveries(spark: SparkSession, valid: DataFrame, out: str) -> DataFra
     """
     windows = valid.withWatermark("arrived_at", "10 minutes").groupBy("id", F.window("arrived_at", "20 minutes", "10 minutes")).agg(
         F.min(F.struct("arrived_at", "lon", "lat", "Trip_distance")).alias("first"))
-    found = jobs.latest_rows(spark, windows, ["id", "window"], out)
+    found = jobs.latest_rows(replay, windows, ["id", "window"], out)
     return found.groupBy("id", "first").agg(F.count(F.lit(1)).alias("n")).where("n = 2").select("id", "first.*")
 
 
@@ -55,8 +56,9 @@ def stream_dedup_estimate(spark: SparkSession, data_dir: str, fraction: float =
     """
     f = check_fraction(fraction)
     whole = jobs.strata_run(spark, data_dir, None, f, seed, bits).final_state()
-    drawn = feed_points(jobs._feed(spark, data_dir).read_stream(spark), "arrived_at").where(hash_coin(F.col("id"), seed) < F.lit(f))
-    first = first_deliveries(spark, drawn, common.job_dir(spark, "first_deliveries"))
+    replay = jobs._feed(spark, data_dir)
+    drawn = feed_points(replay.read_stream(), "arrived_at").where(hash_coin(F.col("id"), seed) < F.lit(f))
+    first = first_deliveries(replay, drawn, common.job_dir(spark, "first_deliveries"))
     kept = join_on_cell(with_geohash(first, bits=check_bits(bits)), jobs._static_cells(spark, data_dir, bits), "left_semi")
     found = None
     for name, state in (("all", whole), ("first", jobs._cell_aggregate(kept))):
@@ -96,5 +98,6 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str, fraction: float = 0
                      ).write.mode("overwrite").parquet(f"{out}/files/batch={batch}")
 
     columns = "feed_file int, rows long, late_rows long, late_kept long, mean_without_late double, mean_with_late double"
-    records = run_available(jobs._feed(spark, data_dir).read_stream(spark).writeStream.foreachBatch(note), f"{out}/checkpoint")
+    replay = jobs._feed(spark, data_dir)
+    records = replay.run(replay.read_stream(), note, f"{out}/checkpoint")
     return spark.read.schema(columns).parquet(f"{out}/files/batch=*") if records else spark.createDataFrame([], columns)
