@@ -229,6 +229,7 @@ def running_mean_by_slice(spark: SparkSession, data_dir: str, rows_per_slice: in
     per = slices.join(sampled, "batch_no", "left").select(
         "batch_no", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("tau", F.lit(0.0)).alias("tau")
     )
+    per = common.write_table(per, common.job_dir(spark, "slice_sums"))  # read several times by the running sums
     return running_means(per, "batch_no", "mean_at_slice", "mean_over_slices")
 
 

@@ -148,43 +148,31 @@ def trip_cell_enrich(spark: SparkSession, data_dir: str, bits: int = 30, out_dir
     return written.select("id", "geohash", "Trip_distance")
 
 
-def _one_row(df: DataFrame, name: str) -> DataFrame:
-    return df.select(F.lit(name).alias("stage"), F.col(df.columns[0]).cast("long").alias("value"))
-
-
 def stage_counts(spark: SparkSession, data_dir: str, bits: int = 30) -> DataFrame:
-    """Row counts after each step of the static join job, as one row."""
-    raw = common.trips(spark, data_dir)
-    shapes = common.shapes(spark, data_dir)
+    """Row counts after each step of the static join job, as one row.
+
+    Trips are joined once and counted by the set of names that hold them; all other
+    figures come from those few rows.
+    """
     index = common.index(spark, data_dir, bits)
     pts = with_zone_matches(common.points(spark, data_dir, bits), index)
-    per_row = pts.agg(
+    by_names = pts.groupBy(F.transform("matches", lambda m: m["neighborhood"]).alias("names")).agg(
         F.count(F.lit(1)).alias("valid_rows"),
         F.count(F.when(F.col("candidates") > 0, 1)).alias("covered_rows"),
         F.sum("candidates").alias("candidate_pairs"),
         F.sum("n_matches").alias("matches"),
     )
-    names = (
-        pts.select(F.explode("matches").alias("m"))
-        .select(F.col("m.neighborhood").alias("neighborhood"))
-        .agg(F.countDistinct("neighborhood"))
-    )
-    parts = [
-        _one_row(raw.agg(F.count(F.lit(1))), "input_rows"),
-        _one_row(shapes.agg(F.countDistinct("feature_id")), "zone_features"),
-        _one_row(index.agg(F.count(F.lit(1))), "cover_rows"),
-        _one_row(names, "matched_names"),
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    singles = stacked.agg(*[F.max(F.when(F.col("stage") == s, F.col("value"))).alias(s)
-                            for s in ("input_rows", "zone_features", "cover_rows", "matched_names")])
-    both = singles.unionByName(per_row, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ("input_rows", "valid_rows", "zone_features", "cover_rows",
-                                       "covered_rows", "candidate_pairs", "matches", "matched_names")]
-    )
-    return both.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in both.columns])
+    sums = [c for c in by_names.columns if c != "names"]
+    first = F.coalesce("pos", F.lit(0)) == 0  # each set's figures count once, however many names it has
+    trips = by_names.select(*sums, F.posexplode_outer("names").alias("pos", "name")).agg(
+        *(F.coalesce(F.sum(F.when(first, F.col(c))), F.lit(0)).alias(c) for c in sums), F.countDistinct("name").alias("matched_names"))
+    found = trips
+    for part in (common.trips(spark, data_dir).agg(F.count(F.lit(1)).alias("input_rows")),
+                 common.shapes(spark, data_dir).agg(F.countDistinct("feature_id").alias("zone_features")),
+                 index.agg(F.count(F.lit(1)).alias("cover_rows"))):
+        found = found.join(F.broadcast(part))  # one row each
+    return found.select("input_rows", "valid_rows", "zone_features", "cover_rows", "covered_rows", "candidate_pairs", "matches",
+                        "matched_names")
 
 
 def cover_size_by_precision(spark: SparkSession, data_dir: str, precisions: tuple[int, ...] = (20, 25, 30, 35)) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from geostrata.plans import spatial
 from geostrata.sources.csv_lines import parse_lines, split_fields
 from geostrata.streaming import jobs
-from geostrata.streaming.replay import FEED_SCHEMA
+from geostrata.streaming.replay import FEED_SCHEMA, feed_replay
 
 
 @pytest.fixture()
@@ -50,6 +50,27 @@ def test_tables_are_whole_after_a_stop_at_the_last_file(spark, small):
     assert upserted.count() == jobs.stream_strata_stats(spark, folder).count() > 0
 
 
+def test_a_slice_of_several_files_arrives_whole(spark, tmp_path):
+    made_up = spark.range(400).selectExpr(
+        "id", "-74D as lon", "40.7D as lat", "1D as Trip_distance", "timestamp'2026-02-02 07:00:00' as arrived_at",
+        "nullif(int(id % 4), 3) as feed_file")
+    replay, seen = feed_replay(spark, made_up, rows_per_file=20), []
+    note = lambda batch, number: seen.append((number, *batch.agg(F.min("feed_file"), F.count("*")).first()))
+    first = replay.run(replay.read_stream(), note, f"{tmp_path}/checkpoint", upto=1)
+    assert [r["numInputRows"] for r in first] == [100, 100] and len(seen) == 2
+    replay.run(replay.read_stream(), note, f"{tmp_path}/checkpoint")
+    assert seen == [(0, None, 100), (1, 0, 100), (2, 1, 100), (3, 2, 100)]
+    assert all(len(spark.read.parquet(f"{replay._folder}/arrived/{i:09d}").inputFiles()) > 1 for i in range(4))
+    assert replay.run(replay.read_stream(), note, f"{tmp_path}/checkpoint") == []
+
+
+def test_the_stream_stops_at_the_file_that_reaches_the_limit(spark, small):
+    folder, files = small
+    per_file = dict(spark.read.parquet(f"{folder}/trip_feed.parquet").groupBy("feed_file").count().collect())
+    found = jobs.stream_until_rows(spark, folder, per_file[files[0]] + 1).first()
+    assert (found.last_file, found.rows_seen) == (files[1], per_file[files[0]] + per_file[files[1]])
+
+
 def test_an_empty_feed_gives_an_empty_result(spark, tiny, tmp_path):
     spark.createDataFrame([], FEED_SCHEMA).write.parquet(f"{tmp_path}/trip_feed.parquet")
     assert jobs.stream_scan(spark, str(tmp_path)).count() == 0
