@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from geostrata.plans import spatial
 from geostrata.sources.csv_lines import parse_lines, split_fields
-from geostrata.streaming import jobs
-from geostrata.streaming.replay import FEED_SCHEMA, feed_replay
+from geostrata.streaming import jobs, reports
+from geostrata.streaming.replay import FEED_SCHEMA, Replay, feed_replay
 
 
 @pytest.fixture()
@@ -64,6 +64,41 @@ def test_a_slice_of_several_files_arrives_whole(spark, tmp_path):
     assert replay.run(replay.read_stream(), note, f"{tmp_path}/checkpoint") == []
 
 
+@pytest.fixture(scope="module")
+def few_trips(spark, tiny, tmp_path_factory):
+    """Made-up trips in two arrival files and two id slices, and the zones."""
+    folder = tmp_path_factory.mktemp("few")
+    made_up = spark.range(99_990, 100_030).selectExpr(
+        "id", "-73.98D as lon", "40.75D as lat", "1D as Trip_distance", "timestamp'2026-02-02 07:00:00' as arrived_at", "int(id % 2) as feed_file")
+    made_up.write.parquet(f"{folder}/trip_feed.parquet")
+    made_up.selectExpr("id", "lon as Pickup_longitude", "lat as Pickup_latitude", "Trip_distance").write.parquet(f"{folder}/taxi_trips.parquet")
+    spark.read.parquet(f"{tiny}/neighborhoods.parquet").write.parquet(f"{folder}/neighborhoods.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [
+    jobs.replay_stream_estimate,
+])
+def test_a_small_state_has_one_partition(spark, few_trips, monkeypatch, job):
+    found, run = [], Replay.run
+    monkeypatch.setattr(jobs, "_FULL_RUNS", {})
+    monkeypatch.setattr(Replay, "run", lambda *given, **named: found.append(run(*given, **named)) or found[-1])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    assert job(spark, few_trips).count() > 0
+    assert {o["numShufflePartitions"] for records in found for r in records for o in r["stateOperators"]} == {1}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual != "1"
+
+
+def test_the_stream_looks_through_few_slices(spark, tmp_path):
+    made_up = spark.range(60).selectExpr("id", "0D as lon", "0D as lat", "1D as Trip_distance", "timestamp'2026-02-02 07:00:00' as arrived_at",
+                                         "int(id % 6) as feed_file")
+    replay, seen = feed_replay(spark, made_up), []
+    files = spark.read.schema(FEED_SCHEMA).option("recursiveFileLookup", True)
+    look = lambda batch, number: seen.append(len(files.parquet(f"{replay._folder}/arriving").inputFiles()))
+    replay.run(replay.read_stream(), look, f"{tmp_path}/checkpoint")
+    assert len(seen) == 6 and max(seen) <= 2
+
+
 def test_the_stream_stops_at_the_file_that_reaches_the_limit(spark, small):
     folder, files = small
     per_file = dict(spark.read.parquet(f"{folder}/trip_feed.parquet").groupBy("feed_file").count().collect())
