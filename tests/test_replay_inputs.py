@@ -79,6 +79,7 @@ def few_trips(spark, tiny, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     jobs.replay_stream_estimate,
     jobs.feed_validation_report,
+    jobs.running_mean_by_trigger,
 ])
 def test_a_small_state_has_one_partition(spark, few_trips, monkeypatch, job):
     found, run = [], Replay.run
