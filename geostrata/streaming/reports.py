@@ -26,9 +26,10 @@ def stream_busiest_zones(spark: SparkSession, data_dir: str, fraction: float = 0
     replay = jobs._feed(spark, data_dir)
     stream = replay.read_stream().withWatermark("arrived_at", "10 minutes")
     kept = jobs.kept_rows(stream, jobs._static_cells(spark, data_dir, bits), fraction, seed, bits, "arrived_at")
-    counts = spatial_join(kept, jobs._static_index(spark, data_dir, bits)).groupBy(F.window("arrived_at", "15 minutes"), "neighborhood").agg(
+    index = jobs._static_index(spark, data_dir, bits)
+    counts = spatial_join(kept, index).groupBy(F.window("arrived_at", "15 minutes"), "neighborhood").agg(
         F.count(F.lit(1)).alias("sampled"), F.avg("Trip_distance").alias("est_mean"))
-    final = jobs.latest_rows(replay, counts, ["window", "neighborhood"], common.job_dir(spark, "busiest_zones"))
+    final = jobs.latest_rows(replay, counts, ["window", "neighborhood"], common.job_dir(spark, "busiest_zones"), index.count())
     order = Window.partitionBy("window").orderBy(F.desc("sampled"), "neighborhood")  # a row per name
     ranked = final.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select(F.col("window.start").alias("window_start"), "rank", "neighborhood", "sampled",
