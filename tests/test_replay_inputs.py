@@ -82,6 +82,7 @@ def few_trips(spark, tiny, tmp_path_factory):
     jobs.running_mean_by_trigger,
     reports.stream_busiest_zones,
     reports.stream_dedup_estimate,
+    jobs.stream_restart_resume,
 ])
 def test_a_small_state_has_one_partition(spark, few_trips, monkeypatch, job):
     found, run = [], Replay.run
