@@ -84,6 +84,7 @@ def few_trips(spark, tiny, tmp_path_factory):
     reports.stream_dedup_estimate,
     jobs.stream_restart_resume,
     jobs.stream_progress,
+    jobs.stream_state_growth,
 ])
 def test_a_small_state_has_one_partition(spark, few_trips, monkeypatch, job):
     found, run = [], Replay.run
