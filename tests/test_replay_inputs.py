@@ -87,6 +87,7 @@ def few_trips(spark, tiny, tmp_path_factory):
     jobs.stream_state_growth,
     jobs.stream_sampled_zone_estimate,
     jobs.stream_strata_stats,
+    jobs.stream_stratified_estimate,
 ])
 def test_a_small_state_has_one_partition(spark, few_trips, monkeypatch, job):
     found, run = [], Replay.run
