@@ -89,6 +89,7 @@ def few_trips(spark, tiny, tmp_path_factory):
     jobs.stream_strata_stats,
     jobs.stream_stratified_estimate,
     jobs.stream_trigger_metrics,
+    jobs.stream_zone_counts,
 ])
 def test_a_small_state_has_one_partition(spark, few_trips, monkeypatch, job):
     found, run = [], Replay.run
