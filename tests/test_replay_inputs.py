@@ -90,6 +90,7 @@ def few_trips(spark, tiny, tmp_path_factory):
     jobs.stream_stratified_estimate,
     jobs.stream_trigger_metrics,
     jobs.stream_zone_counts,
+    jobs.stream_until_rows,
 ])
 def test_a_small_state_has_one_partition(spark, few_trips, monkeypatch, job):
     found, run = [], Replay.run
