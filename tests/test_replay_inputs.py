@@ -1,5 +1,7 @@
 """Replays and stored tables when their inputs are empty, change, or are read in two parts."""
 
+from threading import Barrier
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +104,14 @@ def test_a_small_state_has_one_partition(spark, few_trips, monkeypatch, job):
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual != "1"
 
 
+def test_both_streams_of_the_deduplicated_estimate_run_at_once(spark, few_trips, monkeypatch):
+    together, run = Barrier(2, timeout=60), Replay.run
+    monkeypatch.setattr(jobs, "_FULL_RUNS", {})
+    monkeypatch.setattr(Replay, "run", lambda *given, **named: together.wait() >= 0 and run(*given, **named))
+    found = {r.deliveries: r[1:] for r in reports.stream_dedup_estimate(spark, few_trips).collect()}
+    assert found["all"] == found["first"] and found["all"][0] > 0
+
+
 def test_the_stream_looks_through_few_slices(spark, tmp_path):
     made_up = spark.range(60).selectExpr("id", "0D as lon", "0D as lat", "1D as Trip_distance", "timestamp'2026-02-02 07:00:00' as arrived_at",
                                          "int(id % 6) as feed_file")
@@ -112,6 +122,27 @@ def test_the_stream_looks_through_few_slices(spark, tmp_path):
     assert len(seen) == 6 and max(seen) <= 2
 
 
+def test_a_small_trigger_needs_no_shuffle_and_no_other_programs(spark, tmp_path):
+    made_up = spark.range(60).selectExpr("id", "0D as lon", "0D as lat", "1D as Trip_distance", "timestamp'2026-02-02 07:00:00' as arrived_at",
+                                         "int(id % 3) as feed_file")
+    replay, stages, managers, counts = feed_replay(spark, made_up), [], [], []
+    setting = "spark.sql.streaming.checkpointFileManagerClass"
+
+    def note(batch, number):
+        counts.append(sorted(r["count"] for r in batch.collect()))
+        managers.append(batch.sparkSession.conf.get(setting, None))
+        status = spark.sparkContext.statusTracker()
+        jobs_run = status.getJobIdsForGroup(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+        stages.extend(len(status.getJobInfo(j).stageIds) for j in jobs_run)
+
+    agg = replay.read_stream().groupBy((F.col("id") % 2).alias("odd")).count()
+    replay.run(agg, note, f"{tmp_path}/checkpoint", "complete", groups=2)
+    assert counts == [[10, 10], [20, 20], [30, 30]]
+    assert stages and set(stages) == {1}
+    assert all(m and m.endswith("FileSystemBasedCheckpointFileManager") for m in managers)
+    assert spark.conf.get(setting, None) is None
+
+
 def test_the_stream_stops_at_the_file_that_reaches_the_limit(spark, small):
     folder, files = small
     per_file = dict(spark.read.parquet(f"{folder}/trip_feed.parquet").groupBy("feed_file").count().collect())
