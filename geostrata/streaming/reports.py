@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,14 +56,18 @@ def first_deliveries(replay: Replay, valid: DataFrame, out: str) -> DataFrame:
 def stream_dedup_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 7, bits: int = 30) -> DataFrame:
     """Estimates from every delivery of the sampled feed, and from the first valid one of each id.
 
-    The coin depends on the id alone, so only ids that are drawn enter the state.
+    The coin depends on the id alone, so only ids that are drawn enter the state. Both streams
+    run at the same time, as small triggers leave most cores idle.
     """
     f = check_fraction(fraction)
-    whole = jobs.strata_run(spark, data_dir, None, f, seed, bits).final_state()
-    replay = jobs._feed(spark, data_dir)
-    drawn = feed_points(replay.read_stream(), "arrived_at").where(hash_coin(F.col("id"), seed) < F.lit(f))
-    first = first_deliveries(replay, drawn, common.job_dir(spark, "first_deliveries"))
-    kept = join_on_cell(with_geohash(first, bits=check_bits(bits)), jobs._static_cells(spark, data_dir, bits), "left_semi")
+    cells = jobs._static_cells(spark, data_dir, bits)  # stored before two streams ask for them
+    with ThreadPoolExecutor(1) as beside:
+        run = beside.submit(inheritable_thread_target(spark)(jobs.strata_run), spark, data_dir, None, f, seed, bits)
+        replay = jobs._feed(spark, data_dir)
+        drawn = feed_points(replay.read_stream(), "arrived_at").where(hash_coin(F.col("id"), seed) < F.lit(f))
+        first = first_deliveries(replay, drawn, common.job_dir(spark, "first_deliveries"))
+        whole = run.result().final_state()
+    kept = join_on_cell(with_geohash(first, bits=check_bits(bits)), cells, "left_semi")
     found = None
     for name, state in (("all", whole), ("first", jobs._cell_aggregate(kept))):
         rows = state.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
