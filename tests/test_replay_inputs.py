@@ -1,6 +1,6 @@
 """Replays and stored tables when their inputs are empty, change, or are read in two parts."""
 
-from threading import Barrier
+from threading import Barrier, Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geostrata.plans import spatial
 from geostrata.sources.csv_lines import parse_lines, split_fields
-from geostrata.streaming import jobs, reports
+from geostrata.streaming import jobs, replay as replays, reports
 from geostrata.streaming.replay import FEED_SCHEMA, Replay, feed_replay
 
 
@@ -143,6 +143,23 @@ def test_a_small_trigger_needs_no_shuffle_and_no_other_programs(spark, tmp_path)
     assert spark.conf.get(setting, None) is None
 
 
+def test_the_list_of_read_files_gets_the_checkpoint_settings(spark, tmp_path, monkeypatch):
+    setting, held = "spark.sql.streaming.checkpointFileManagerClass", []
+
+    class Begun(Event):
+        def set(self):
+            held.append(spark.conf.get(setting, None))
+            super().set()
+
+    monkeypatch.setattr(replays, "Event", Begun)
+    made_up = spark.range(4).selectExpr("id", "0D as lon", "0D as lat", "1D as Trip_distance", "timestamp'2026-02-02 07:00:00' as arrived_at",
+                                        "int(id % 2) as feed_file")
+    replay = feed_replay(spark, made_up)
+    assert len(replay.run(replay.read_stream(), lambda batch, number: None, f"{tmp_path}/checkpoint")) == 2
+    assert held[0] and held[0].endswith("FileSystemBasedCheckpointFileManager")
+    assert spark.conf.get(setting, None) is None
+
+
 def test_the_stream_stops_at_the_file_that_reaches_the_limit(spark, small):
     folder, files = small
     per_file = dict(spark.read.parquet(f"{folder}/trip_feed.parquet").groupBy("feed_file").count().collect())
