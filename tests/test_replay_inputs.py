@@ -160,6 +160,12 @@ def test_the_list_of_read_files_gets_the_checkpoint_settings(spark, tmp_path, mo
     assert spark.conf.get(setting, None) is None
 
 
+def test_a_trigger_writes_no_marker_file(spark, tmp_path):
+    jobs._versions(str(tmp_path))(spark.range(3), 0)
+    assert spark.read.parquet(f"{tmp_path}/batch_id=0").count() == 3
+    assert not (tmp_path / "batch_id=0" / "_SUCCESS").exists()
+
+
 def test_the_stream_stops_at_the_file_that_reaches_the_limit(spark, small):
     folder, files = small
     per_file = dict(spark.read.parquet(f"{folder}/trip_feed.parquet").groupBy("feed_file").count().collect())
