@@ -59,3 +59,15 @@ def test_bits_must_be_multiple_of_five():
     for bad in (0, 7, 65, -5):
         with pytest.raises(ValueError):
             check_bits(bad)
+
+
+def test_short_expression_gives_the_same_cells_in_one_projection(spark):
+    rnd = random.Random(5)
+    pts = [(rnd.uniform(-180, 180), rnd.uniform(-90, 90)) for _ in range(100)]
+    pts += [(180.0, 90.0), (-180.0, -90.0), (0.0, 0.0), (180.1, 0.0), (None, 1.0), (1.0, None), (float("nan"), 1.0)]
+    df = spark.createDataFrame(pts, "lon double, lat double")
+    for bits in (5, 25, 30, 60):
+        both = with_geohash(with_geohash(df, bits=bits), bits=bits, out="short", staged=False)
+        assert both.where(~F.col("geohash").eqNullSafe(F.col("short"))).count() == 0
+    plan = with_geohash(df, staged=False)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Project") == 1
